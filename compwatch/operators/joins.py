@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint for a dimension table proven to hold at most ``limit`` rows.
+
+    The check is a count of at most ``limit + 1`` rows; a larger table is
+    returned as is and joined by a shuffle (sort-merge or, with adaptive
+    execution, a runtime choice).
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
