@@ -189,6 +189,15 @@ def leaf_values(m: CompiledModel, x: np.ndarray) -> np.ndarray:
     return m.leaf[trees, node]
 
 
+def leaf_sum(m: CompiledModel, x: np.ndarray) -> np.ndarray:
+    """Margin of every row: base_margin + (leaves added in tree order)."""
+    leaves = leaf_values(m, x)
+    total = leaves[:, 0].copy()
+    for j in range(1, leaves.shape[1]):
+        total += leaves[:, j]
+    return m.base_margin + total
+
+
 def _matrix(columns: list[pd.Series]) -> np.ndarray:
     return np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns]) \
         if columns else np.zeros((0, 0))
@@ -200,7 +209,7 @@ def margin_udf(compiled: CompiledModel):
     @F.pandas_udf("double")
     def margin(*cols: pd.Series) -> pd.Series:
         x = _matrix(list(cols))
-        return pd.Series(compiled.base_margin + leaf_values(compiled, x).sum(axis=1))
+        return pd.Series(leaf_sum(compiled, x))
 
     return margin
 
@@ -229,7 +238,7 @@ def routed_margin_udf(compiled: dict[int, CompiledModel]):
         for mid, m in compiled.items():
             rows = ids == mid
             if rows.any():
-                out[rows] = m.base_margin + leaf_values(m, x[rows]).sum(axis=1)
+                out[rows] = leaf_sum(m, x[rows])
                 known |= rows
         return pd.Series(out).where(known, None)
 

@@ -63,7 +63,7 @@ walk AS (
                                       ELSE w.motor_current END AS x)
 ),
 margins AS (
-  SELECT w.reading_id, (SELECT base_margin FROM models WHERE model_id = 9103) + SUM(n.leaf) AS margin
+  SELECT w.reading_id, (SELECT base_margin FROM models WHERE model_id = 9103) + SUM(n.leaf ORDER BY w.tree_id) AS margin
   FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature IS NULL
   GROUP BY w.reading_id
 )
@@ -97,7 +97,7 @@ walk AS (
                                       ELSE w.motor_current END AS x)
 ),
 sums AS (
-  SELECT w.rid, SUM(n.leaf) AS leaves
+  SELECT w.rid, SUM(n.leaf ORDER BY w.tree_id) AS leaves
   FROM walk w JOIN n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
                      AND n.feature IS NULL
   GROUP BY w.rid
