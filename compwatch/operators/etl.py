@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from compwatch.config import RAW_REQUIRED, RAW_SENSOR_FIELDS, RAW_TO_TYPED
 from compwatch.functions import parsing as P
+from compwatch.operators.joins import spread_for_cpu
 from compwatch.sources.tables import require_columns
 
 NORMALIZED_FIELDS = ("timestamp", "DV_pressure", "Oil_temperature", "Motor_current", "COMP", "unit")
@@ -50,7 +51,7 @@ def typed_columns(prefix: str = "") -> list[Column]:
 def type_raw(raw: DataFrame, keep=("batch_id", "line_no")) -> DataFrame:
     """Typed readings from raw text: one row per raw row, nothing filtered."""
     require_columns(raw, RAW_REQUIRED, "raw readings")
-    return raw.select(*[F.col(k) for k in keep], *typed_columns())
+    return spread_for_cpu(raw).select(*[F.col(k) for k in keep], *typed_columns())
 
 
 def lenient_sensor_values(raw: DataFrame) -> DataFrame:

@@ -17,3 +17,20 @@ def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A scan of a few large files can yield fewer input partitions than the
+    cluster has cores, which would leave parsing or scoring to a handful of
+    tasks.  Only then are rows redistributed round-robin; a scan that is
+    already wide (the normal case on a large cluster) is left as it is, so
+    no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from compwatch.operators.joins import spread_for_cpu
+
 MAX_MODEL_NODES = 200_000
 MAX_MODELS = 1_000
 
@@ -260,6 +262,7 @@ def score(df: DataFrame, model: TreeModel, keep: list[str] | None = None,
           feature_names: tuple[str, ...] = ("pressure", "temperature", "motor_current")) -> DataFrame:
     """Append ``margin``, ``probability`` and ``prediction`` under one model."""
     names = tuple(dict.fromkeys(list(feature_names) + list(model.features)))
+    df = spread_for_cpu(df)
     cols = feature_columns(df, names)
     keep = list(df.columns) if keep is None else keep
     margin = margin_udf(compile_model(model, names))(*cols.values())
@@ -272,6 +275,7 @@ def staged_margins(df: DataFrame, model: TreeModel, keep: list[str],
                    feature_names: tuple[str, ...] = ("pressure", "temperature", "motor_current")) -> DataFrame:
     """Append ``margins``: the margin after each tree, in tree_id order."""
     names = tuple(dict.fromkeys(list(feature_names) + list(model.features)))
+    df = spread_for_cpu(df)
     cols = feature_columns(df, names)
     staged = staged_margin_udf(compile_model(model, names))(*cols.values())
     return df.select(*keep, staged.alias("margins"))
@@ -285,6 +289,7 @@ def score_by_model_column(df: DataFrame, models: dict[int, TreeModel],
     Adds ``status`` (``ok`` or ``unknown_model``), ``probability`` and
     ``prediction``; rows naming no registered model get null scores.
     """
+    df = spread_for_cpu(df)
     cols = feature_columns(df, feature_names)
     compiled = {mid: compile_model(m, tuple(feature_names)) for mid, m in models.items()}
     mid = F.col(model_col)
