@@ -128,19 +128,18 @@ def compile_model(model: TreeModel, feature_names: tuple[str, ...]) -> CompiledM
     for i, tree_id in enumerate(ids):
         tree = model.trees[tree_id]
         if 0 not in tree:
-            raise ValueError(f"tree {tree_id} of model {model.model_id} has no root")
+            continue
         for node_id, n in tree.items():
-            if n.feature is None:
-                if n.leaf is None:
-                    raise ValueError(f"node {node_id} of tree {tree_id} has neither split nor leaf")
-                leaf[i, node_id] = n.leaf
+            # A node without a usable split ends the walk; a missing leaf
+            # value contributes nothing, as in the SQL sum over leaves.
+            usable = (n.feature is not None and n.left_id in tree and n.right_id in tree)
+            if not usable:
+                leaf[i, node_id] = 0.0 if n.leaf is None else n.leaf
                 continue
             if n.feature not in feature_names:
                 raise ValueError(f"model feature {n.feature!r} is not a scoring column")
-            if n.left_id not in tree or n.right_id not in tree:
-                raise ValueError(f"node {node_id} of tree {tree_id} points to a missing child")
             feature[i, node_id] = feature_names.index(n.feature)
-            cut[i, node_id] = n.threshold
+            cut[i, node_id] = np.nan if n.threshold is None else n.threshold
             left[i, node_id] = n.left_id
             right[i, node_id] = n.right_id
             missing_left[i, node_id] = bool(n.missing_left)
