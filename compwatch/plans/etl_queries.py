@@ -144,6 +144,22 @@ def malformed_value_report(spark: SparkSession, tables: str) -> DataFrame:
     return E.malformed_values(_raw(spark, tables))
 
 
+def _invalid_sql(c: str, label: bool = False) -> str:
+    ws = "[ \\t\\n\\x0B\\f\\r]*"
+    valid = (f"(regexp_matches({c}, '^{ws}[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?{ws}$') "
+             f"OR regexp_matches({c}, '^{ws}[+-]?(inf|infinity){ws}$', 'i'))")
+    bad = f"({c} IS NOT NULL AND {c} NOT IN {_TOKENS_SQL} AND NOT {valid})"
+    if label:
+        bad = f"({bad} OR ({c} IS NOT NULL AND {c} NOT IN {_TOKENS_SQL} AND {valid} AND ({_label_sql(c)}) IS NULL))"
+    return bad
+
+
+MALFORMED_VALUE_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{f}' AS field_name, {f} AS value, CAST(count(*) AS BIGINT) AS rows FROM raw_readings "
+    f"WHERE {_invalid_sql(f, f == 'COMP')} GROUP BY {f}"
+    for f in ("DV_pressure", "Oil_temperature", "Motor_current", "COMP"))
+
+
 def quarantine_bad_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load good raw rows as typed readings and set bad ones aside with reasons.
 
@@ -195,6 +211,19 @@ def late_reading_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+LATE_READING_REPORT_SQL = f"""
+WITH t AS (SELECT batch_id, file_name, arrived_at,
+                  timezone('UTC', {_time_sql("CASE WHEN timestamp IN " + _TOKENS_SQL + " THEN NULL ELSE timestamp END")})
+                    AS ts
+           FROM raw_readings)
+SELECT batch_id, any_value(file_name) AS file_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(ts) AS BIGINT) AS timed_rows,
+       CAST(count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(ts) > 3600000000) AS BIGINT) AS late_rows,
+       CAST(max(floor((epoch_us(arrived_at) - epoch_us(ts)) / 1000000)) AS BIGINT) AS max_delay_s
+FROM t GROUP BY batch_id
+"""
+
+
 def unit_resolution(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct raw unit text, its normalised code and registered unit_id."""
     raw = _raw(spark, tables)
