@@ -117,8 +117,10 @@ class CompiledModel:
 def compile_model(model: TreeModel, feature_names: tuple[str, ...]) -> CompiledModel:
     """Check a model's trees and lay them out as arrays for vectorised walks."""
     ids = model.tree_ids
-    width = 1 + max((max(t) for t in model.trees.values() if t), default=0)
-    shape = (max(len(ids), 1), width)
+    # One extra slot per tree is a dead end: a child id with no node row
+    # ends the walk there, contributing nothing.
+    dead_end = 1 + max((max(t) for t in model.trees.values() if t), default=0)
+    shape = (max(len(ids), 1), dead_end + 1)
     feature = np.full(shape, -1, dtype=np.int64)
     cut = np.zeros(shape)
     left = np.zeros(shape, dtype=np.int64)
@@ -130,18 +132,17 @@ def compile_model(model: TreeModel, feature_names: tuple[str, ...]) -> CompiledM
         if 0 not in tree:
             continue
         for node_id, n in tree.items():
-            # A node without a usable split ends the walk; a missing leaf
+            # A node without a split feature ends the walk; a missing leaf
             # value contributes nothing, as in the SQL sum over leaves.
-            usable = (n.feature is not None and n.left_id in tree and n.right_id in tree)
-            if not usable:
+            if n.feature is None:
                 leaf[i, node_id] = 0.0 if n.leaf is None else n.leaf
                 continue
             if n.feature not in feature_names:
                 raise ValueError(f"model feature {n.feature!r} is not a scoring column")
             feature[i, node_id] = feature_names.index(n.feature)
             cut[i, node_id] = np.nan if n.threshold is None else n.threshold
-            left[i, node_id] = n.left_id
-            right[i, node_id] = n.right_id
+            left[i, node_id] = n.left_id if n.left_id in tree else dead_end
+            right[i, node_id] = n.right_id if n.right_id in tree else dead_end
             missing_left[i, node_id] = bool(n.missing_left)
     if not ids:
         leaf[:] = 0.0
