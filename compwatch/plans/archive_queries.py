@@ -111,7 +111,8 @@ def ingest_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     report, csv_lines = file_report(landed)
     accepted = report.filter(F.col("status").isin("ok", "empty")).select("path", "header")
     rejected = report.filter(~F.col("status").isin("ok", "empty")).select("path", F.col("status").alias("reason"))
-    data = csv_lines.filter((F.col("line_no") >= 1) & (F.col("line") != "")).select("path", "line_no", "line")
+    data = csv_lines.filter(F.col("data_no").isNotNull()) \
+        .select("path", F.col("data_no").alias("line_no"), "line")
     # One row per file; small unless very many files landed, and checked.
     joined = data.join(maybe_broadcast(accepted), "path")
     header = _split(F.col("header"))

@@ -14,7 +14,8 @@ from compwatch.config import FEATURES
 from compwatch.functions import text as T
 from compwatch.functions.parsing import utc_date
 from compwatch.operators import tree_scoring as S
-from compwatch.session import ensure_utc
+from compwatch.session import ensure_utc, new_work_dir
+from compwatch.sources import files
 from compwatch.sources.tables import read_table, require_columns
 
 DEFAULT_MODEL = 9103
@@ -252,8 +253,13 @@ FROM once GROUP BY 1, 2
 """
 
 
-def request_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Requests with an unknown model or unit, a missing feature, or retries."""
+def request_validation(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Requests with an unknown model or unit, a missing feature, or retries.
+
+    Requests naming no registered model cannot be scored; their rows are
+    written to ``quarantine`` (by default a fresh working folder), apart from
+    the scorable ones, before the problem list is returned.
+    """
     ensure_utc(spark)
     requests = read_table(spark, tables, "score_requests")
     models = read_table(spark, tables, "models").select("model_id").distinct()
@@ -276,6 +282,8 @@ def request_validation(spark: SparkSession, tables: str) -> DataFrame:
         F.when(missing, F.lit("missing_feature")),
         F.when(F.col("copies") > 1, F.lit("retried")),
     )))
+    held = requests.join(models, "model_id", "left_anti")
+    files.write_parquet(held, quarantine or new_work_dir(spark, "request-quarantine"))
     return known.select("request_id", "copies", problems.alias("problems")).filter(F.size("problems") > 0)
 
 

@@ -25,6 +25,7 @@ LINE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),       # zip, csv or other
     T.StructField("member", T.StringType()),     # archive member, null for plain files and markers
     T.StructField("line_no", T.LongType()),      # from 0 (header); null on marker rows
+    T.StructField("data_no", T.LongType()),      # non-empty lines after the header, from 1
     T.StructField("line", T.StringType()),
     T.StructField("members", T.IntegerType()),   # archive member count on the marker row
     T.StructField("problem", T.StringType()),    # unreadable archive or member, on marker rows
@@ -41,14 +42,19 @@ def file_kind(path: str) -> str:
     return "other"
 
 
-def _lines(stream) -> Iterator[tuple[int, str]]:
-    """(line_no, text) for each newline-terminated line of a binary stream."""
+def _lines(stream) -> Iterator[tuple[int, int | None, str]]:
+    """(line_no, data_no, text) for each newline-terminated line of a binary stream."""
+    data = 0
     for i, raw in enumerate(stream):
         if raw.endswith(b"\n"):
             raw = raw[:-1]
         if raw.endswith(b"\r"):
             raw = raw[:-1]
-        yield i, raw.decode("utf-8", errors="replace")
+        number = None
+        if i > 0 and raw:
+            data += 1
+            number = data
+        yield i, number, raw.decode("utf-8", errors="replace")
 
 
 def decode_file(path: str, content: bytes, wanted_member: str | None = None) -> Iterator[tuple]:
@@ -60,31 +66,31 @@ def decode_file(path: str, content: bytes, wanted_member: str | None = None) ->
     """
     kind = file_kind(path)
     if kind == "csv":
-        yield (path, kind, None, None, None, None, None)
-        for i, text in _lines(io.BytesIO(content)):
-            yield (path, kind, None, i, text, None, None)
+        yield (path, kind, None, None, None, None, None, None)
+        for i, n, text in _lines(io.BytesIO(content)):
+            yield (path, kind, None, i, n, text, None, None)
         return
     if kind != "zip":
-        yield (path, kind, None, None, None, None, None)
+        yield (path, kind, None, None, None, None, None, None)
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         names = [info.filename for info in archive.infolist()]
     except (zipfile.BadZipFile, OSError, ValueError, EOFError):
-        yield (path, kind, None, None, None, None, "unreadable")
+        yield (path, kind, None, None, None, None, None, "unreadable")
         return
-    yield (path, kind, None, None, None, len(names), None)
+    yield (path, kind, None, None, None, None, len(names), None)
     for name in names:
         if not name.endswith(".csv") or (wanted_member is not None and name != wanted_member):
             continue
-        yield (path, kind, name, None, None, None, None)
+        yield (path, kind, name, None, None, None, None, None)
         try:
             with archive.open(name) as member:
-                for i, text in _lines(member):
-                    yield (path, kind, name, i, text, None, None)
+                for i, n, text in _lines(member):
+                    yield (path, kind, name, i, n, text, None, None)
         except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError):
             # Lines already yielded stay; the marker makes readers drop the member.
-            yield (path, kind, name, None, None, None, "unreadable")
+            yield (path, kind, name, None, None, None, None, "unreadable")
 
 
 def _decoder(wanted_member: str | None):

@@ -96,3 +96,12 @@ def test_log_append_keeps_earlier_lines(spark, tmp_path):
     L.append_lines(spark.createDataFrame([("c",)], "line string"), folder)
     got = sorted(r.line for r in L.read_log(spark, folder).collect())
     assert got == sorted(["[2024-03-01 00:00:00] a", "b\r", "c", "c"])
+
+
+def test_blank_lines_do_not_count_as_data_lines(spark):
+    text = HEADER + "0,2024-03-01 00:00:00,1,2,3,1,8,CPR-1\n\n1,2024-03-01 00:00:10,1,2,3,0,8,CPR-1\n"
+    landed = spark.createDataFrame([("b/gap.csv", text.encode())], "path string, content binary")
+    rows, _ = ingest_rows(landed)
+    assert sorted((r.line_no, r.COMP) for r in rows.collect()) == [(1, "1"), (2, "0")]
+    report, _ = file_report(landed)
+    assert report.first().data_lines == 2
