@@ -176,6 +176,26 @@ def quarantine_bad_rows(spark: SparkSession, tables: str, output: str | None = N
     return spark.read.parquet(f"{base}/quarantine").select("batch_id", "line_no", "reasons")
 
 
+QUARANTINE_BAD_ROWS_SQL = f"""
+WITH t AS (SELECT batch_id, line_no, unit, overflow, Motor_current, COMP,
+                  {_time_sql("CASE WHEN timestamp IN " + _TOKENS_SQL + " THEN NULL ELSE timestamp END")} AS ts,
+                  {_label_sql('COMP')} AS y,
+                  {_invalid_sql('DV_pressure')} OR {_invalid_sql('Oil_temperature')} OR {_invalid_sql('Motor_current')}
+                    OR {_invalid_sql('COMP', True)} AS malformed
+           FROM raw_readings),
+r AS (SELECT batch_id, line_no, list_sort(list_filter([
+        CASE WHEN ts IS NULL THEN 'bad_timestamp' END,
+        CASE WHEN malformed THEN 'malformed_value' END,
+        CASE WHEN y IS NOT NULL AND y NOT IN (0, 1) THEN 'non_binary_label' END,
+        CASE WHEN overflow IS NOT NULL THEN 'long_line' END,
+        CASE WHEN Motor_current IS NULL OR COMP IS NULL THEN 'short_line' END,
+        CASE WHEN unit IS NULL OR trim(unit, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = ''
+             THEN 'missing_unit' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM t)
+SELECT batch_id, line_no, reasons FROM r WHERE len(reasons) > 0
+"""
+
+
 def _typed_with_delivery(spark: SparkSession, tables: str) -> DataFrame:
     raw = _raw(spark, tables)
     return E.type_raw(raw, keep=("batch_id", "line_no", "arrived_at"))
@@ -195,6 +215,15 @@ def raw_readings_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return first.select("d.batch_id", "d.line_no", "d.arrived_at", *E.TYPED_COLUMNS)
 
 
+RAW_READINGS_DEDUP_SQL = TYPED_RAW_SQL.replace(
+    "SELECT batch_id, line_no, ", "WITH t AS (SELECT batch_id, line_no, arrived_at, ").replace(
+    "FROM raw_readings\n", "FROM raw_readings)\n") + """
+SELECT batch_id, line_no, arrived_at, unit, timestamp, pressure, temperature, motor_current, air_intake FROM (
+  SELECT *, row_number() OVER (PARTITION BY unit, timestamp, pressure, temperature, motor_current, air_intake
+                               ORDER BY arrived_at, batch_id, line_no) AS rn FROM t) WHERE rn = 1
+"""
+
+
 def late_reading_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per delivered file: rows, timed rows, readings over an hour late, worst delay."""
     typed = _raw(spark, tables).select(
@@ -264,6 +293,33 @@ NORMALIZED_CSV_WRITE_SQL = CSV_NA_NORMALIZE_SQL.replace("  overflow\n", "").repl
     "ELSE unit END AS unit,", "ELSE unit END AS unit")
 
 
+_SOURCE_SQL = TYPED_RAW_SQL.replace(
+    "SELECT batch_id, line_no, ", "WITH t AS (SELECT batch_id, line_no, arrived_at, ").replace(
+    "FROM raw_readings\n", "FROM raw_readings),\n") + """src AS (
+  SELECT u.unit_id, t.* FROM t JOIN units u ON u.unit_code = t.unit WHERE t.timestamp IS NOT NULL)
+"""
+
+READINGS_UPSERT_SQL = _SOURCE_SQL + """
+, latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY unit_id, timestamp
+                                                         ORDER BY arrived_at DESC, batch_id DESC, line_no DESC) AS rn
+                            FROM src) WHERE rn = 1),
+repl AS (SELECT l.unit_id, l.timestamp, min(r.reading_id) AS reading_id
+         FROM latest l JOIN readings r ON r.unit_id = l.unit_id AND r.timestamp = l.timestamp GROUP BY 1, 2)
+SELECT reading_id, unit_id, timestamp, pressure, temperature, motor_current, air_intake, 'target' AS origin
+FROM readings r WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.unit_id = r.unit_id AND l.timestamp = r.timestamp)
+UNION ALL
+SELECT p.reading_id, l.unit_id, l.timestamp, l.pressure, l.temperature, l.motor_current, l.air_intake, 'source'
+FROM latest l LEFT JOIN repl p ON p.unit_id = l.unit_id AND p.timestamp = l.timestamp
+"""
+
+LATEST_STATE_SQL = _SOURCE_SQL + """
+SELECT unit_id, timestamp, pressure, temperature, motor_current, air_intake, batch_id, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY unit_id
+                               ORDER BY timestamp DESC, arrived_at DESC, batch_id DESC, line_no DESC) AS rn
+  FROM src) WHERE rn = 1
+"""
+
+
 def readings_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge newly landed raw readings into the readings table.
 

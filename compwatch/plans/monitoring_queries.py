@@ -137,6 +137,22 @@ def alert_cooldown(spark: SparkSession, tables: str, model_id: int = DEFAULT_MOD
     return TS.cooldown(_positives(spark, tables, model_id), minutes)
 
 
+ALERT_COOLDOWN_SQL = _SCORED + """
+, pos AS (SELECT reading_id, unit_id, timestamp, probability FROM sc
+          WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL AND prediction = 1),
+emitted AS (
+  SELECT unit_id, reading_id, timestamp, probability FROM (
+    SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY timestamp, reading_id) AS rn FROM pos) WHERE rn = 1
+  UNION ALL
+  SELECT nx.unit_id, nx.reading_id, nx.timestamp, nx.probability
+  FROM emitted e, LATERAL (SELECT * FROM pos p WHERE p.unit_id = e.unit_id
+                           AND p.timestamp >= e.timestamp + INTERVAL 5 MINUTE
+                           ORDER BY p.timestamp, p.reading_id LIMIT 1) nx
+)
+SELECT unit_id, reading_id, timestamp, probability FROM emitted
+"""
+
+
 def unit_fleet_summary(spark: SparkSession, tables: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Readings and alert rate by site and compressor kind."""
     scored = scored_readings(spark, tables, model_id, keep=["unit_id"])

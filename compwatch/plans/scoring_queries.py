@@ -201,6 +201,18 @@ def score_range_check(spark: SparkSession, tables: str) -> DataFrame:
     return agg.withColumn("ok", (F.col("bad_prediction") == 0) & (F.col("bad_probability") == 0))
 
 
+SCORE_RANGE_CHECK_SQL = SCORED_REQUESTS_CTE + """
+, s AS (SELECT probability AS p, CAST(probability > threshold AS INTEGER) AS y FROM scored)
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE p IS NULL OR y IS NULL) AS BIGINT) AS null_scores,
+       CAST(count(*) FILTER (WHERE y IS NOT NULL AND y NOT IN (0, 1)) AS BIGINT) AS bad_prediction,
+       CAST(count(*) FILTER (WHERE p IS NOT NULL AND (isnan(p) OR p < 0 OR p > 1)) AS BIGINT) AS bad_probability,
+       count(*) FILTER (WHERE y IS NOT NULL AND y NOT IN (0, 1)) = 0
+         AND count(*) FILTER (WHERE p IS NOT NULL AND (isnan(p) OR p < 0 OR p > 1)) = 0 AS ok
+FROM s
+"""
+
+
 def alert_filter(spark: SparkSession, tables: str) -> DataFrame:
     """Every positive score, with no dedup or cooldown."""
     scored = scored_requests(spark, tables)

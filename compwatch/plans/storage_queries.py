@@ -102,6 +102,14 @@ def schema_report(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
+SCHEMA_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(row_number() OVER () AS INTEGER) AS position, column_name, "
+    "CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' "
+    f"ELSE lower(column_type) END AS data_type FROM (DESCRIBE {t})"
+    for t in ("raw_readings", "readings"))
+
+
 def required_columns_check(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each job's required columns exist; no data rows are read."""
     needs = {"raw_readings": RAW_REQUIRED, "readings": (*FEATURES, LABEL), "score_requests": FEATURES}
@@ -112,6 +120,13 @@ def required_columns_check(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")
 
 
+REQUIRED_COLUMNS_CHECK_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"EXISTS (SELECT 1 FROM (DESCRIBE {t}) WHERE column_name = '{c}') AS present"
+    for t, cols in (("raw_readings", RAW_REQUIRED), ("readings", (*FEATURES, LABEL)), ("score_requests", FEATURES))
+    for c in cols)
+
+
 def _count(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name).agg(F.count(F.lit(1)).alias("rows")) \
         .select(F.lit(name).alias("table_name"), "rows")
