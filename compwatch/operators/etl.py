@@ -51,7 +51,8 @@ def typed_columns(prefix: str = "") -> list[Column]:
 def type_raw(raw: DataFrame, keep=("batch_id", "line_no")) -> DataFrame:
     """Typed readings from raw text: one row per raw row, nothing filtered."""
     require_columns(raw, RAW_REQUIRED, "raw readings")
-    return spread_for_cpu(raw).select(*[F.col(k) for k in keep], *typed_columns())
+    needed = list(dict.fromkeys([*keep, *RAW_REQUIRED, "unit"]))
+    return spread_for_cpu(raw.select(*needed)).select(*[F.col(k) for k in keep], *typed_columns())
 
 
 def lenient_sensor_values(raw: DataFrame) -> DataFrame:

@@ -171,6 +171,9 @@ def roc_auc(scored: DataFrame, values_per_bucket: int = 1_000_000, max_buckets:
         F.count(F.when(F.col("label") == 1, 1)).cast("long").alias("pos"),
         F.count(F.when(F.col("label") == 0, 1)).cast("long").alias("neg"),
     )
+    # Used three times (size, cut points, sums): written once to the shared
+    # checkpoint folder instead of re-scoring the rows for each use.
+    per_value = per_value.checkpoint()
     distinct = per_value.count()
     buckets = max(1, min(max_buckets, math.ceil(distinct / values_per_bucket)))
     if buckets > 1:
