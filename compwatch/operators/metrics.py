@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from compwatch.session import ensure_checkpoint_dir
+
 EPS = 1e-15
 
 
@@ -173,6 +175,7 @@ def roc_auc(scored: DataFrame, values_per_bucket: int = 1_000_000, max_buckets:
     )
     # Used three times (size, cut points, sums): written once to the shared
     # checkpoint folder instead of re-scoring the rows for each use.
+    ensure_checkpoint_dir(per_value.sparkSession)
     per_value = per_value.checkpoint()
     distinct = per_value.count()
     buckets = max(1, min(max_buckets, math.ceil(distinct / values_per_bucket)))

@@ -57,8 +57,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is set, one below the warehouse.
+
+    The warehouse folder is the session's own shared table storage, so the
+    fallback is reachable from every executor.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found
+    spark.sparkContext.setCheckpointDir(f"{_warehouse(spark)}/compwatch-checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def work_root(spark: SparkSession) -> str:
-    """Root folder for job outputs that the caller did not place."""
+    """Root folder for job outputs that the caller did not place.
+
+    ``compwatch.work.dir`` if set, else the checkpoint folder, else a folder
+    below the session's warehouse.
+    """
     try:
         root = spark.conf.get(WORK_DIR_KEY)
     except Exception:
@@ -66,10 +87,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            "no output folder: set spark.checkpoint.dir or "
-            f"{WORK_DIR_KEY} to a folder shared by the cluster"
-        )
+        root = f"{_warehouse(spark)}/compwatch-work"
     return root.rstrip("/")
 
 
