@@ -416,3 +416,103 @@ def median_imputation_values(spark: SparkSession, tables: str, accuracy: int = 1
                              (F.col(f"n_{f}") - F.col(f"k_{f}")).alias("missing"),
                              F.col(f"m_{f}").alias("median")) for f in feats])
     return agg.select(F.explode(out).alias("r")).select("r.*")
+
+
+# --- fleet health -----------------------------------------------------------------------------
+
+def feature_drift_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily sensor statistics per site against the whole-table baseline.
+
+    One row per (UTC day, site, feature): readings with a value, mean,
+    population standard deviation, minimum, maximum, and ``shift_sd``, the
+    day's mean minus the baseline mean in baseline standard deviations
+    (null when the baseline does not vary).  The baseline is every reading's
+    value, so the report shows which site and sensor moved away from normal
+    before model accuracy drops.  Values that are null or NaN are missing;
+    readings of unregistered units fall under a null site.
+    """
+    readings = _readings(spark, tables).filter(F.col("timestamp").isNotNull())
+    units = maybe_broadcast(read_table(spark, tables, "units").select("unit_id", "site"))
+    feats = ("pressure", "temperature", "motor_current")
+    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), clean_double(f).alias("v")) for f in feats]))
+    long = readings.join(units, "unit_id", "left").select(
+        utc_date("timestamp").alias("day"), "site", cells.alias("c")) \
+        .select("day", "site", "c.feature", "c.v").filter(F.col("v").isNotNull())
+    baseline = long.groupBy("feature").agg(F.avg("v").alias("base_mean"), F.stddev_pop("v").alias("base_sd"))
+    daily = long.groupBy("day", "site", "feature").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("v").alias("mean"), F.stddev_pop("v").alias("sd"),
+        F.min("v").alias("min_value"), F.max("v").alias("max_value"))
+    # Three baseline rows, one per feature.
+    joined = daily.join(F.broadcast(baseline), "feature")
+    shift = F.when(F.col("base_sd") > 0, (F.col("mean") - F.col("base_mean")) / F.col("base_sd"))
+    return joined.select("day", "site", "feature", "readings", "mean", "sd", "min_value", "max_value",
+                         shift.alias("shift_sd"))
+
+
+FEATURE_DRIFT_DAILY_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', r.timestamp) AS DATE) AS day, u.site, r.pressure, r.temperature,
+                  r.motor_current
+           FROM readings r LEFT JOIN units u ON u.unit_id = r.unit_id WHERE r.timestamp IS NOT NULL),
+l AS (SELECT day, site, 'pressure' AS feature, pressure AS v FROM r
+      UNION ALL SELECT day, site, 'temperature', temperature FROM r
+      UNION ALL SELECT day, site, 'motor_current', motor_current FROM r),
+c AS (SELECT * FROM l WHERE v IS NOT NULL AND NOT isnan(v)),
+b AS (SELECT feature, avg(v) AS base_mean, stddev_pop(v) AS base_sd FROM c GROUP BY feature),
+d AS (SELECT day, site, feature, CAST(count(*) AS BIGINT) AS readings, avg(v) AS mean, stddev_pop(v) AS sd,
+             min(v) AS min_value, max(v) AS max_value FROM c GROUP BY day, site, feature)
+SELECT d.day, d.site, d.feature, d.readings, d.mean, d.sd, d.min_value, d.max_value,
+       CASE WHEN b.base_sd > 0 THEN (d.mean - b.base_mean) / b.base_sd END AS shift_sd
+FROM d JOIN b USING (feature)
+"""
+
+
+def unit_health_daily(spark: SparkSession, tables: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """One row per compressor and UTC day for the maintenance dashboard.
+
+    Combines the day's readings, alerts and alert rate under a stored model,
+    the share of time taking in air, sampling gaps over a minute (counted on
+    the day the gap ends) and oil-temperature anomalies (|z| > 4 against the
+    previous 60 readings).  Every part is an aggregate keyed by (unit, day),
+    so the parts meet in equi-joins on that key.
+    """
+    scored = TS.timed(scored_readings(spark, tables, model_id,
+                                      keep=["reading_id", "unit_id", "timestamp", "air_intake"]))
+    base = scored.groupBy("unit_id", utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("prediction") == 1, 1)).alias("alerts"),
+        F.avg(F.when(F.col("air_intake").isin(0, 1), F.col("air_intake").cast("double"))).alias("intake_share"),
+    ).withColumn("alert_rate", F.col("alerts") / F.col("readings"))
+    readings = _readings(spark, tables)
+    gaps = TS.gaps(readings).groupBy("unit_id", utc_date("gap_end").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("gaps"))
+    anomalies = TS.zscore_anomalies(readings).groupBy("unit_id", utc_date("timestamp").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("temperature_anomalies"))
+    out = base.join(gaps, ["unit_id", "day"], "left").join(anomalies, ["unit_id", "day"], "left")
+    return out.select("unit_id", "day", "readings", "alerts", "alert_rate", "intake_share",
+                      F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"),
+                      F.coalesce("temperature_anomalies", F.lit(0)).cast("bigint").alias("temperature_anomalies"))
+
+
+UNIT_HEALTH_DAILY_SQL = _SCORED + """
+, base AS (SELECT unit_id, CAST(timezone('UTC', timestamp) AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+                  CAST(count(*) FILTER (WHERE prediction = 1) AS BIGINT) AS alerts,
+                  count(*) FILTER (WHERE prediction = 1) / count(*) AS alert_rate,
+                  avg(CASE WHEN air_intake IN (0, 1) THEN CAST(air_intake AS DOUBLE) END) AS intake_share
+           FROM sc WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2),
+tt AS (SELECT DISTINCT unit_id, timestamp FROM readings WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL),
+gp AS (SELECT unit_id, timestamp, lag(timestamp) OVER (PARTITION BY unit_id ORDER BY timestamp) AS prev FROM tt),
+gaps AS (SELECT unit_id, CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS gaps FROM gp
+         WHERE prev IS NOT NULL AND (epoch_us(timestamp) - epoch_us(prev)) / 1e6 > 60 GROUP BY 1, 2),
+zr AS (SELECT reading_id, unit_id, timestamp,
+              CASE WHEN NOT isnan(temperature) THEN temperature END AS temperature
+       FROM readings WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL),
+zs AS (SELECT *, count(temperature) OVER w AS n, avg(temperature) OVER w AS m, stddev_pop(temperature) OVER w AS sd
+       FROM zr WINDOW w AS (PARTITION BY unit_id ORDER BY timestamp, reading_id
+                            ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)),
+an AS (SELECT unit_id, CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS anomalies FROM zs
+       WHERE temperature IS NOT NULL AND n >= 30 AND sd > 0 AND abs((temperature - m) / sd) > 4 GROUP BY 1, 2)
+SELECT b.unit_id, b.day, b.readings, b.alerts, b.alert_rate, b.intake_share,
+       CAST(COALESCE(g.gaps, 0) AS BIGINT) AS gaps, CAST(COALESCE(a.anomalies, 0) AS BIGINT) AS temperature_anomalies
+FROM base b LEFT JOIN gaps g ON g.unit_id = b.unit_id AND g.day = b.day
+            LEFT JOIN an a ON a.unit_id = b.unit_id AND a.day = b.day
+"""
