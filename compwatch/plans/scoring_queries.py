@@ -226,11 +226,17 @@ ALERT_FILTER_SQL = SCORE_REQUESTS_TABLE_SQL.replace(
     "SELECT request_id, unit_id, requested_at, probability FROM scored WHERE probability > threshold")
 
 
-def alert_rows(scored: DataFrame, time_col: str = "requested_at") -> DataFrame:
-    """One alert line per positive score, stamped with ``time_col``."""
-    pos = scored.filter((F.col("prediction") == 1) & F.col(time_col).isNotNull())
-    return pos.select("request_id", T.truncate_to_second(time_col).alias("alert_ts"),
-                      T.alert_line(time_col, "probability").alias("line"))
+def alert_rows(scored: DataFrame, time_col: str | None = "requested_at") -> DataFrame:
+    """One alert line per positive score.
+
+    Lines are stamped with ``time_col`` (the request's own time, so reruns
+    give the same lines) or, when ``time_col`` is None, with the wall clock
+    at the moment the job runs.
+    """
+    stamp = F.current_timestamp() if time_col is None else F.col(time_col)
+    pos = scored.filter((F.col("prediction") == 1) & stamp.isNotNull())
+    return pos.select("request_id", T.truncate_to_second(stamp).alias("alert_ts"),
+                      T.alert_line(stamp, "probability").alias("line"))
 
 
 BATCH_INFERENCE_ALERTS_SQL = SCORED_REQUESTS_CTE + """
