@@ -385,21 +385,33 @@ UNION ALL SELECT 'air_intake', count(*), count(*) - count(air_intake), 0 FROM re
 """
 
 
-def sensor_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 1000) -> DataFrame:
+def sensor_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 10_000,
+                            exact_below: int = 1_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of oil temperature per compressor.
 
-    ``percentile_approx`` keeps a mergeable sketch per unit, so the work is a
-    partial aggregation and a busy unit never sits in one task; relative rank
-    error is 1 / accuracy.
+    Units with many values use ``percentile_approx``: a mergeable sketch per
+    unit, so the work is a partial aggregation and a busy unit never sits in
+    one task; its rank error is about n / accuracy.  Units with fewer than
+    ``exact_below`` values (where that error, plus the sketch's rounding up
+    to the next rank, would be a large share of n) take the value at the
+    nearest rank from their sorted values, a list of bounded length.
     """
     t = clean_double("temperature")
     rows = _readings(spark, tables).filter(F.col("unit_id").isNotNull()).select("unit_id", t.alias("t")) \
         .filter(F.col("t").isNotNull())
-    agg = rows.groupBy("unit_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("t", [0.05, 0.5, 0.95], accuracy).alias("q"))
-    return agg.select("unit_id", "n", F.col("q")[0].alias("q05"), F.col("q")[1].alias("q50"),
-                      F.col("q")[2].alias("q95"))
+    counts = rows.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = rows.join(counts, "unit_id")
+    phis = (0.05, 0.5, 0.95)
+    small = sized.filter(F.col("n") < exact_below).groupBy("unit_id", "n") \
+        .agg(F.sort_array(F.collect_list("t")).alias("v"))
+    small = small.select("unit_id", "n", *[
+        F.element_at("v", F.greatest(F.lit(1), F.round(F.col("n") * phi).cast("int"))).alias(name)
+        for phi, name in zip(phis, ("q05", "q50", "q95"))])
+    large = sized.filter(F.col("n") >= exact_below).groupBy("unit_id", "n") \
+        .agg(F.percentile_approx("t", list(phis), accuracy).alias("q"))
+    large = large.select("unit_id", "n", F.col("q")[0].alias("q05"), F.col("q")[1].alias("q50"),
+                         F.col("q")[2].alias("q95"))
+    return small.unionByName(large)
 
 
 def median_imputation_values(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
