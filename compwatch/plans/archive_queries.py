@@ -132,8 +132,12 @@ def ingest_archives(spark: SparkSession, tables: str, output: str | None = None)
     the rows to ``<output>/rows`` as CSV without index (replacing earlier
     output); the job fails when no row is loaded.  Returns the rows read back.
     """
-    rows, rejected = ingest_rows(_landed(spark, tables))
-    base = output or new_work_dir(spark, "ingest")
+    return ingest_landed(spark, _landed(spark, tables), output or new_work_dir(spark, "ingest"))
+
+
+def ingest_landed(spark: SparkSession, landed: DataFrame, base: str) -> DataFrame:
+    """Ingest a DataFrame of landed files (``path``, ``content``) into ``base``."""
+    rows, rejected = ingest_rows(landed)
     files.write_parquet(rejected, f"{base}/rejected")
     files.write_csv(rows, f"{base}/rows")
     back = files.read_csv(spark, f"{base}/rows", _INGEST_SCHEMA)
