@@ -236,9 +236,10 @@ def routed_margin_udf(compiled: dict[int, CompiledModel]):
         x = _matrix(list(cols))
         out = np.full(len(model_id), np.nan)
         known = np.zeros(len(model_id), dtype=bool)
-        ids = model_id.to_numpy(dtype="float64", na_value=np.nan)
+        present = model_id.notna().to_numpy()
+        ids = model_id.fillna(-1).astype("int64").to_numpy()
         for mid, m in compiled.items():
-            rows = ids == mid
+            rows = present & (ids == mid)
             if rows.any():
                 out[rows] = leaf_sum(m, x[rows])
                 known |= rows
@@ -297,7 +298,7 @@ def score_by_model_column(df: DataFrame, models: dict[int, TreeModel],
     cutoff = F.lit(None).cast("double")
     for model_id in sorted(models):
         cutoff = F.when(mid == F.lit(model_id), F.lit(models[model_id].threshold)).otherwise(cutoff)
-    margin = routed_margin_udf(compiled)(mid.cast("double"), *cols.values()) if models \
+    margin = routed_margin_udf(compiled)(mid.cast("long"), *cols.values()) if models \
         else F.lit(None).cast("double")
     out = df.select(*df.columns,
                     F.when(known, F.lit("ok")).otherwise(F.lit("unknown_model")).alias("status"),
