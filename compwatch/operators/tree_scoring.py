@@ -112,6 +112,31 @@ class CompiledModel:
     missing_left: np.ndarray
     leaf: np.ndarray
     depth: int
+    # Flat tables for the walk: node g = tree * width + node_id.  Leaves loop
+    # to themselves, so every tree can take the same number of steps.
+    flat_feature: np.ndarray | None = None
+    flat_cut: np.ndarray | None = None
+    flat_missing_right: np.ndarray | None = None
+    flat_children: np.ndarray | None = None
+    flat_leaf: np.ndarray | None = None
+
+
+def _flatten(feature: np.ndarray, cut: np.ndarray, left: np.ndarray, right: np.ndarray,
+             missing_left: np.ndarray, leaf: np.ndarray) -> dict[str, np.ndarray]:
+    trees, width = feature.shape
+    base = (np.arange(trees) * width)[:, None]
+    own = base + np.arange(width)[None, :]
+    is_leaf = feature < 0
+    children = np.empty((trees, width, 2), dtype=np.int64)
+    children[..., 0] = np.where(is_leaf, own, base + left)
+    children[..., 1] = np.where(is_leaf, own, base + right)
+    return {
+        "flat_feature": np.where(is_leaf, 0, feature).ravel().astype(np.int64),
+        "flat_cut": np.where(is_leaf, np.inf, cut).ravel(),
+        "flat_missing_right": np.where(is_leaf, False, ~missing_left).ravel(),
+        "flat_children": children.reshape(-1),
+        "flat_leaf": leaf.ravel(),
+    }
 
 
 def compile_model(model: TreeModel, feature_names: tuple[str, ...]) -> CompiledModel:
@@ -147,7 +172,8 @@ def compile_model(model: TreeModel, feature_names: tuple[str, ...]) -> CompiledM
     if not ids:
         leaf[:] = 0.0
     return CompiledModel(model.base_margin, model.threshold, feature, cut, left, right,
-                         missing_left, leaf, _depth(model))
+                         missing_left, leaf, _depth(model),
+                         **_flatten(feature, cut, left, right, missing_left, leaf))
 
 
 def _depth(model: TreeModel) -> int:
@@ -173,31 +199,29 @@ def leaf_values(m: CompiledModel, x: np.ndarray) -> np.ndarray:
     """Leaf value reached in every tree: an (rows x trees) array.
 
     ``x`` is (rows x features) with NaN for missing values.  All trees are
-    walked at once, one level per step, with gathers on the node arrays.
+    walked at once, one level per step, with gathers on small flat node
+    tables (leaves loop to themselves, so no masking is needed).
     """
-    rows = x.shape[0]
-    trees = np.arange(m.feature.shape[0])[None, :]
-    node = np.zeros((rows, m.feature.shape[0]), dtype=np.int64)
-    at = np.arange(rows)[:, None]
+    rows, n_features = x.shape
+    trees, width = m.feature.shape
+    node = np.broadcast_to((np.arange(trees, dtype=np.int64) * width)[None, :], (rows, trees)).copy()
+    flat_x = np.ascontiguousarray(x).ravel()
+    row_start = (np.arange(rows, dtype=np.int64) * n_features)[:, None]
+    missing_rows = np.isnan(x).any()
     for _ in range(m.depth):
-        f = m.feature[trees, node]
-        split = f >= 0
-        if not split.any():
-            break
-        v = x[at, np.maximum(f, 0)]
-        with np.errstate(invalid="ignore"):
-            go_left = np.where(np.isnan(v), m.missing_left[trees, node], v <= m.cut[trees, node])
-        node = np.where(split, np.where(go_left, m.left[trees, node], m.right[trees, node]), node)
-    return m.leaf[trees, node]
+        v = flat_x[row_start + m.flat_feature[node]]
+        go_right = ~(v <= m.flat_cut[node])
+        if missing_rows:
+            gap = np.isnan(v)
+            go_right = np.where(gap, m.flat_missing_right[node], go_right)
+        node = m.flat_children[2 * node + go_right]
+    return m.flat_leaf[node]
 
 
 def leaf_sum(m: CompiledModel, x: np.ndarray) -> np.ndarray:
     """Margin of every row: base_margin + (leaves added in tree order)."""
     leaves = leaf_values(m, x)
-    total = leaves[:, 0].copy()
-    for j in range(1, leaves.shape[1]):
-        total += leaves[:, j]
-    return m.base_margin + total
+    return m.base_margin + np.cumsum(leaves, axis=1)[:, -1]
 
 
 def _matrix(columns: list[pd.Series]) -> np.ndarray:
