@@ -15,8 +15,8 @@ first and laid out as dense per-tree arrays that travel with the task.  The
 readings never leave the executors: scoring is a narrow projection with no
 shuffle, and column pruning keeps only the feature columns in the scan.
 
-The walk itself is an Arrow-batched pandas UDF that advances every tree of
-the ensemble one level per step with numpy gathers.  A 100-tree ensemble as
+The walk itself is an Arrow-batched pandas UDF: for each tree, the rows of
+a batch advance one level per step with numpy gathers on flat node tables.  A 100-tree ensemble as
 nested ``CASE WHEN`` expressions exceeds the 64 KB method limit of generated
 code; Spark then falls back to methods too large for the JIT and scored about
 three times slower than the vectorised walk in our measurements.
@@ -195,33 +195,47 @@ def _depth(model: TreeModel) -> int:
     return deepest
 
 
-def leaf_values(m: CompiledModel, x: np.ndarray) -> np.ndarray:
-    """Leaf value reached in every tree: an (rows x trees) array.
+def _tree_walker(m: CompiledModel, x: np.ndarray):
+    """A function giving, for tree t, the leaf value each row of ``x`` reaches.
 
-    ``x`` is (rows x features) with NaN for missing values.  All trees are
-    walked at once, one level per step, with gathers on small flat node
-    tables (leaves loop to themselves, so no masking is needed).
+    ``x`` is (rows x features) with NaN for missing values.  Each tree is
+    walked level by level with gathers on small flat node tables (leaves
+    loop to themselves, so no masking is needed); the per-tree arrays stay
+    small enough for the CPU caches.
     """
     rows, n_features = x.shape
-    trees, width = m.feature.shape
-    node = np.broadcast_to((np.arange(trees, dtype=np.int64) * width)[None, :], (rows, trees)).copy()
-    flat_x = np.ascontiguousarray(x).ravel()
-    row_start = (np.arange(rows, dtype=np.int64) * n_features)[:, None]
-    missing_rows = np.isnan(x).any()
-    for _ in range(m.depth):
-        v = flat_x[row_start + m.flat_feature[node]]
-        go_right = ~(v <= m.flat_cut[node])
-        if missing_rows:
-            gap = np.isnan(v)
-            go_right = np.where(gap, m.flat_missing_right[node], go_right)
-        node = m.flat_children[2 * node + go_right]
-    return m.flat_leaf[node]
+    width = m.feature.shape[1]
+    by_feature = np.ascontiguousarray(x.T).ravel()
+    row_ids = np.arange(rows, dtype=np.int64)
+    has_gaps = bool(np.isnan(x).any())
+
+    def leaf_of(t: int) -> np.ndarray:
+        node = np.full(rows, t * width, dtype=np.int64)
+        for _ in range(m.depth):
+            v = by_feature[m.flat_feature[node] * rows + row_ids]
+            go_right = ~(v <= m.flat_cut[node])
+            if has_gaps:
+                go_right = np.where(np.isnan(v), m.flat_missing_right[node], go_right)
+            node = m.flat_children[2 * node + go_right]
+        return m.flat_leaf[node]
+
+    return leaf_of
+
+
+def leaf_values(m: CompiledModel, x: np.ndarray) -> np.ndarray:
+    """Leaf value reached in every tree: an (rows x trees) array."""
+    leaf_of = _tree_walker(m, x)
+    return np.column_stack([leaf_of(t) for t in range(m.feature.shape[0])]) if x.shape[0] \
+        else np.zeros((0, m.feature.shape[0]))
 
 
 def leaf_sum(m: CompiledModel, x: np.ndarray) -> np.ndarray:
     """Margin of every row: base_margin + (leaves added in tree order)."""
-    leaves = leaf_values(m, x)
-    return m.base_margin + np.cumsum(leaves, axis=1)[:, -1]
+    leaf_of = _tree_walker(m, x)
+    total = np.zeros(x.shape[0])
+    for t in range(m.feature.shape[0]):
+        total += leaf_of(t)
+    return m.base_margin + total
 
 
 def _matrix(columns: list[pd.Series]) -> np.ndarray:
