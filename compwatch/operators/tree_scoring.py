@@ -62,12 +62,12 @@ class TreeModel:
 
 def _collect_nodes(nodes: DataFrame, model_ids: list[int]) -> dict[int, dict[int, dict[int, Node]]]:
     wanted = nodes.filter(F.col("model_id").isin(model_ids))
-    n = wanted.count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model node table too large to compile ({n} nodes)")
-    out: dict[int, dict[int, dict[int, Node]]] = {m: {} for m in model_ids}
+    # At most MAX_MODEL_NODES + 1 rows ever reach the driver.
     rows = wanted.select("model_id", "tree_id", "node_id", "feature", "threshold",
-                         "left_id", "right_id", "missing_left", "leaf").collect()
+                         "left_id", "right_id", "missing_left", "leaf").limit(MAX_MODEL_NODES + 1).collect()
+    if len(rows) > MAX_MODEL_NODES:
+        raise ValueError(f"model node table too large to compile (over {MAX_MODEL_NODES} nodes)")
+    out: dict[int, dict[int, dict[int, Node]]] = {m: {} for m in model_ids}
     for r in rows:
         out[r.model_id].setdefault(r.tree_id, {})[r.node_id] = Node(
             r.feature, r.threshold, r.left_id, r.right_id, r.missing_left, r.leaf)
