@@ -19,6 +19,8 @@ def _zip(members: dict[str, str]) -> bytes:
 
 
 def _landed(spark):
+    # Made-up landed files for the test: good, reordered, over-long, short and
+    # truncated archives, archives without the readings member, plain files.
     good = HEADER + "0,2024-03-01 00:00:00,1.5,55.0,0.1,1.0,8.0,cpr-0001\n1,2024-03-01 00:00:10,NA,,7.2,0.0,8.1,CPR-0001\r\n"
     reordered = ",unit,COMP,Motor_current,Oil_temperature,DV_pressure,timestamp\n0,CPR-0002,1.0,0.5,50,2,2024-03-02 00:00:00\n"
     long_line = HEADER + "0,2024-03-01 00:00:00,1,2,3,1,8,CPR-1,extra\n"
