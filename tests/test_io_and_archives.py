@@ -1,9 +1,11 @@
 """Archives, CSV round trips and append-only logs, on small inputs built here."""
 
+import datetime as dt
 import io
 import zipfile
 
 from compwatch.operators import alert_log as L
+from compwatch.plans import archive_queries
 from compwatch.plans.archive_queries import file_report, ingest_rows, member_lines
 from compwatch.sources import files
 
@@ -107,3 +109,27 @@ def test_blank_lines_do_not_count_as_data_lines(spark):
     assert sorted((r.line_no, r.COMP) for r in rows.collect()) == [(1, "1"), (2, "0")]
     report, _ = file_report(landed)
     assert report.first().data_lines == 2
+
+
+def test_archives_to_typed_readings(spark, tmp_path):
+    tables = tmp_path / "tables"
+    _landed(spark).write.parquet(str(tables / "landed_files.parquet"))
+    typed = archive_queries.archives_to_readings(spark, str(tables), str(tmp_path / "out"))
+    got = {(r.path, r.line_no): r for r in typed.collect()}
+    first = got[("a/good.zip", 1)]
+    assert (first.unit, first.pressure, first.temperature, first.motor_current, first.air_intake) == \
+        ("CPR-0001", 1.5, 55.0, 0.1, 1)
+    assert first.timestamp == dt.datetime(2024, 3, 1, 0, 0, 0)
+    second = got[("a/good.zip", 2)]
+    assert second.pressure is None and second.temperature is None and second.air_intake == 0
+    assert len(got) == 6
+
+
+def test_inferred_scan_types_columns(spark, tmp_path):
+    tables = tmp_path / "tables"
+    _landed(spark).write.parquet(str(tables / "landed_files.parquet"))
+    scan = archive_queries.csv_inferred_scan(spark, str(tables), str(tmp_path / "scan"))
+    types = dict(scan.dtypes)
+    assert types["line_no"] == "int" and types["Motor_current"] == "double" and types["unit"] == "string"
+    assert types["timestamp"] == "timestamp"
+    assert scan.count() == 6
