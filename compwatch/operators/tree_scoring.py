@@ -15,8 +15,11 @@ first and laid out as dense per-tree arrays that travel with the task.  The
 readings never leave the executors: scoring is a narrow projection with no
 shuffle, and column pruning keeps only the feature columns in the scan.
 
-The walk itself is an Arrow-batched pandas UDF: for each tree, the rows of
-a batch advance one level per step with numpy gathers on flat node tables.  A 100-tree ensemble as
+Small models (up to ``JVM_NODE_LIMIT`` nodes) score as one SQL expression,
+a nested ``CASE WHEN`` per tree, which stays inside whole-stage code
+generation.  Larger ones use an Arrow-batched pandas UDF: for each tree, the
+rows of a batch advance one level per step with numpy gathers on flat node
+tables.  Both add the leaves in tree order and give identical margins.  A 100-tree ensemble as
 nested ``CASE WHEN`` expressions exceeds the 64 KB method limit of generated
 code; Spark then falls back to methods too large for the JIT and scored about
 three times slower than the vectorised walk in our measurements.
@@ -286,6 +289,53 @@ def routed_margin_udf(compiled: dict[int, CompiledModel]):
     return margin
 
 
+# Models up to this many nodes score as one SQL expression, which stays
+# inside whole-stage code generation; larger ones exceed the generated-method
+# size limit and use the vectorised walk instead.
+JVM_NODE_LIMIT = 600
+
+
+def _literal(v: float) -> str:
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def _node_sql(tree: dict[int, Node], node_id: int | None, names: tuple[str, ...], depth: int = 0) -> str:
+    if depth > 64:
+        raise ValueError("tree deeper than 64 levels or cyclic")
+    n = tree.get(node_id) if node_id is not None else None
+    if n is None:
+        return _literal(0.0)
+    if n.feature is None:
+        return _literal(0.0 if n.leaf is None else n.leaf)
+    if n.feature not in names:
+        raise ValueError(f"model feature {n.feature!r} is not a scoring column")
+    x = f"CAST(`{n.feature}` AS DOUBLE)"
+    left = _node_sql(tree, n.left_id, names, depth + 1)
+    right = _node_sql(tree, n.right_id, names, depth + 1)
+    missing = left if n.missing_left else right
+    if n.threshold is None:
+        return f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN {missing} ELSE {right} END)"
+    return (f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN {missing} "
+            f"WHEN {x} <= {_literal(n.threshold)} THEN {left} ELSE {right} END)")
+
+
+def node_count(model: TreeModel) -> int:
+    return sum(len(t) for t in model.trees.values())
+
+
+def margin_expression(model: TreeModel, names: tuple[str, ...]) -> Column:
+    """The margin as one SQL expression: base + leaves summed in tree order."""
+    parts = [_node_sql(model.trees[t], 0, names) for t in model.tree_ids] or [_literal(0.0)]
+    return F.expr(f"{_literal(model.base_margin)} + ({' + '.join(parts)})")
+
+
+def margin_column(model: TreeModel, names: tuple[str, ...], cols: dict[str, Column]) -> Column:
+    """Margin of ``model``: a SQL expression for small models, else the walk."""
+    if node_count(model) <= JVM_NODE_LIMIT:
+        return margin_expression(model, names)
+    return margin_udf(compile_model(model, names))(*[cols[n] for n in names])
+
+
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
@@ -304,7 +354,7 @@ def score(df: DataFrame, model: TreeModel, keep: list[str] | None = None,
     df = spread_for_cpu(df)
     cols = feature_columns(df, names)
     keep = list(df.columns) if keep is None else keep
-    margin = margin_udf(compile_model(model, names))(*cols.values())
+    margin = margin_column(model, names, cols)
     scored = df.select(*keep, margin.alias("margin"))
     return scored.withColumn("probability", sigmoid(F.col("margin"))) \
         .withColumn("prediction", (F.col("probability") > F.lit(model.threshold)).cast("int"))

@@ -113,3 +113,17 @@ def test_threshold_sweep_counts(spark):
     assert len(rows) == 19
     r = rows[0.5]
     assert (r.tp, r.fp, r.tn, r.fn) == (3, 1, 2, 2)
+
+
+def test_expression_and_walk_agree(spark, sf001):
+    from compwatch.sources.tables import read_table
+    names = ("pressure", "temperature", "motor_current")
+    models = S.load_models(read_table(spark, sf001, "models"), read_table(spark, sf001, "model_nodes"))
+    readings = read_table(spark, sf001, "readings")
+    cols = S.feature_columns(readings, names)
+    small = [m for m in models.values() if S.node_count(m) <= S.JVM_NODE_LIMIT]
+    assert small
+    for m in small:
+        both = readings.select(S.margin_expression(m, names).alias("a"),
+                               S.margin_udf(S.compile_model(m, names))(*cols.values()).alias("b"))
+        assert both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
