@@ -52,17 +52,24 @@ def is_missing(c: Column | str) -> Column:
     return c.isNull() | is_missing_token(c)
 
 
+ASCII_SPACE = " \t\n\x0b\x0c\r"
+PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+INFINITIES = {"inf": float("inf"), "+inf": float("inf"), "infinity": float("inf"), "+infinity": float("inf"),
+              "-inf": float("-inf"), "-infinity": float("-inf")}
+
+
 def lenient_double(c: Column | str) -> Column:
-    """Parse sensor text to double; missing or malformed text gives null."""
+    """Parse sensor text to double; missing or malformed text gives null.
+
+    One trim, one regular-expression test and a set lookup per value.
+    """
     c = null_if_token(c)
-    digits = F.regexp_extract(c, DECIMAL_PATTERN, 1)
-    sign = F.regexp_extract(c, INFINITY_PATTERN, 1)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(digits != "", digits.try_cast("double"))
-        .when(c.rlike(INFINITY_PATTERN),
-              F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    )
+    t = F.btrim(c, F.lit(ASCII_SPACE))
+    lowered = F.lower(t)
+    out = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    for text, value in INFINITIES.items():
+        out = out.when(lowered == F.lit(text), F.lit(value))
+    return out
 
 
 def is_valid_number(c: Column | str) -> Column:
