@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compwatch.config import RAW_REQUIRED
 from compwatch.functions.parsing import null_if_token
@@ -21,6 +22,8 @@ from compwatch.sources.tables import read_table
 
 READINGS_MEMBER = "readings.csv"
 INGEST_FIELDS = ("timestamp", "DV_pressure", "Oil_temperature", "Motor_current", "COMP", "unit")
+_INGEST_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType())]
+                              + [T.StructField(c, T.StringType()) for c in INGEST_FIELDS])
 
 
 def _landed(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,14 +149,6 @@ def ingest_landed(spark: SparkSession, landed: DataFrame, base: str) -> DataFram
     return back
 
 
-def _ingest_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType())]
-                        + [T.StructField(c, T.StringType()) for c in INGEST_FIELDS])
-
-
-_INGEST_SCHEMA = _ingest_schema()
-
 
 def archives_to_readings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Landed archives to the typed readings table in Parquet.
