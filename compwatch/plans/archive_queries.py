@@ -149,7 +149,6 @@ def ingest_landed(spark: SparkSession, landed: DataFrame, base: str) -> DataFram
     return back
 
 
-
 def archives_to_readings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Landed archives to the typed readings table in Parquet.
 
