@@ -34,3 +34,14 @@ def test_parquet_write_replaces_earlier_content(spark, tiny, tmp_path):
     assert back.columns == list(read_table(spark, tiny, "readings").columns)
     assert back.exceptAll(read_table(spark, tiny, "readings")).count() == 0
     assert back.count() == read_table(spark, tiny, "readings").count()
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, sf001, capsys):
+    from compwatch.plans import evaluation_queries, scoring_queries
+    capsys.readouterr()
+    scoring_queries.score_from_node_table(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<reading_id:bigint,pressure:double,temperature:double,motor_current:double>" in plan
+    evaluation_queries.confusion_counts(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(air_intake, [0,1])]" in plan
