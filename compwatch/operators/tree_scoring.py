@@ -257,14 +257,22 @@ def margin_udf(compiled: CompiledModel):
     return margin
 
 
-def staged_margin_udf(compiled: CompiledModel):
-    """Margin after each boosting round: base plus the first k trees."""
+def staged_margin_udf(compiled: CompiledModel, tree_ids: list[int]):
+    """Margin after each boosting round k = 1 .. number of trees.
+
+    Round k counts the trees whose tree_id is below k (the first k trees
+    when ids run from 0); element k - 1 of the result is base_margin plus
+    their leaves, added in tree order.
+    """
+    rounds = np.arange(1, len(tree_ids) + 1)
+    used = np.searchsorted(np.asarray(tree_ids), rounds, side="left")
 
     @F.pandas_udf("array<double>")
     def staged(*cols: pd.Series) -> pd.Series:
         x = _matrix(list(cols))
-        run = compiled.base_margin + np.cumsum(leaf_values(compiled, x), axis=1)
-        return pd.Series(list(run))
+        run = np.cumsum(leaf_values(compiled, x), axis=1)
+        picked = np.where(used > 0, run[:, np.maximum(used - 1, 0)], 0.0) if len(used) else run
+        return pd.Series(list(compiled.base_margin + picked))
 
     return staged
 
@@ -366,7 +374,7 @@ def staged_margins(df: DataFrame, model: TreeModel, keep: list[str],
     names = tuple(dict.fromkeys(list(feature_names) + list(model.features)))
     df = spread_for_cpu(df)
     cols = feature_columns(df, names)
-    staged = staged_margin_udf(compile_model(model, names))(*cols.values())
+    staged = staged_margin_udf(compile_model(model, names), model.tree_ids)(*cols.values())
     return df.select(*keep, staged.alias("margins"))
 
 

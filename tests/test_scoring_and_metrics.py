@@ -127,3 +127,15 @@ def test_expression_and_walk_agree(spark, sf001):
         both = readings.select(S.margin_expression(m, names).alias("a"),
                                S.margin_udf(S.compile_model(m, names))(*cols.values()).alias("b"))
         assert both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_staged_margins_count_trees_below_each_round(spark):
+    # The fixed two-tree model with its second tree stored as tree 2.
+    shifted = [n if n[1] == 0 else (n[0], 2, *n[2:]) for n in NODES]
+    models = spark.createDataFrame([(1, 0.25, 0.5, ["pressure", "temperature", "motor_current"])], MODEL_SCHEMA)
+    model = S.load_model(models, spark.createDataFrame(shifted, NODE_SCHEMA), 1)
+    df = spark.createDataFrame([(1, 7.0, 60.0, 1.0)], "reading_id long, pressure double, temperature double, "
+                                                      "motor_current double")
+    margins = S.staged_margins(df, model, keep=["reading_id"]).first().margins
+    first = _walk([n for n in NODES if n[1] == 0], {"pressure": 7.0, "temperature": 60.0, "motor_current": 1.0})
+    assert margins == [0.25 + first, 0.25 + first]
