@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compwatch.config import RAW_REQUIRED, RAW_SENSOR_FIELDS, RAW_TO_TYPED
 from compwatch.functions import parsing as P
-from compwatch.operators.joins import spread_for_cpu
+from compwatch.operators.partitioning import spread_for_cpu
 from compwatch.sources.tables import require_columns
 
 NORMALIZED_FIELDS = ("timestamp", "DV_pressure", "Oil_temperature", "Motor_current", "COMP", "unit")

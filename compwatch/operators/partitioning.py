@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind an explicit size check."""
+"""Where rows go: size-checked broadcasts and spreading narrow scans over cores."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from compwatch.operators.joins import spread_for_cpu
+from compwatch.operators.partitioning import spread_for_cpu
 
 MAX_MODEL_NODES = 200_000
 MAX_MODELS = 1_000

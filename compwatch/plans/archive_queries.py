@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from compwatch.config import RAW_REQUIRED
 from compwatch.functions.parsing import null_if_token
 from compwatch.operators.etl import typed_columns
-from compwatch.operators.joins import maybe_broadcast
+from compwatch.operators.partitioning import maybe_broadcast
 from compwatch.session import ensure_utc, new_work_dir
 from compwatch.sources import files
 from compwatch.sources.archives import archive_lines

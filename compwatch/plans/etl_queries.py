@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from compwatch.functions import parsing as P
 from compwatch.operators import etl as E
-from compwatch.operators.joins import maybe_broadcast
+from compwatch.operators.partitioning import maybe_broadcast
 from compwatch.session import ensure_utc, new_work_dir
 from compwatch.sources import files
 from compwatch.sources.tables import read_table

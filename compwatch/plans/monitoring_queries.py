@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compwatch.functions.parsing import clean_double, utc_date
 from compwatch.operators import alert_log as L
 from compwatch.operators import timeseries as TS
-from compwatch.operators.joins import maybe_broadcast
+from compwatch.operators.partitioning import maybe_broadcast
 from compwatch.plans.scoring_queries import DEFAULT_MODEL, SCORE_FROM_NODE_TABLE_SQL, scored_readings
 from compwatch.session import ensure_utc
 from compwatch.sources.tables import read_table
