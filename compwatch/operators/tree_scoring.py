@@ -300,7 +300,7 @@ def routed_margin_udf(compiled: dict[int, CompiledModel]):
 # Models up to this many nodes score as one SQL expression, which stays
 # inside whole-stage code generation; larger ones exceed the generated-method
 # size limit and use the vectorised walk instead.
-JVM_NODE_LIMIT = 600
+JVM_NODE_LIMIT = 200
 
 
 def _literal(v: float) -> str:
