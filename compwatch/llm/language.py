@@ -2,8 +2,9 @@
 
 Each word is scored under every language by the letter triples it holds. The
 script of its letters narrows which languages may claim it. The best sequence of
-languages over a text, with a fixed price for every change, labels its spans, and
-the language with the most letters labels the document.
+languages over a text, with a fixed price for every change, labels its spans. The
+document's language is the one that it both begins and ends with, as a quotation may
+be longer than the text around it, or else the one with the most letters.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SAMPLE_DOCUMENTS = 20_000
 SWITCH_PRICE = 12.0
 #: Least share of a language's training words that makes a script one of its own.
 SCRIPT_SHARE = 0.002
+#: Least share of the letters for a language that a text begins and ends with.
+FRAME_SHARE = 0.1
 TABLE_SIZE = 1 << 16
 
 #: First code points of the blocks that tell scripts apart, and the script from there on.
@@ -187,7 +190,10 @@ class Labeller:
                 totals = np.bincount(labels, letters[at : at + len(one)], len(self.model.languages))
                 cuts = np.concatenate(([0], np.flatnonzero(np.diff(labels)) + 1, [len(labels)])).tolist()
                 spans = [{"lang": self.model.languages[labels[a]], "first_word": a, "words": b - a} for a, b in zip(cuts, cuts[1:])]
-                found.append((self.model.languages[totals.argmax()], float(totals.max() / totals.sum()), spans))
+                shares = totals / totals.sum()
+                framed = labels[0] == labels[-1] and shares[labels[0]] >= FRAME_SHARE
+                chosen = labels[0] if framed else shares.argmax()
+                found.append((self.model.languages[chosen], float(shares[chosen]), spans))
             at += len(one)
         return found
 

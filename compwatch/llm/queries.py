@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from compwatch.llm.fingerprints import edit_comparison
 from compwatch.llm.language import identify_languages, train_languages
 from compwatch.llm.mixing import mix_sources
 from compwatch.llm.near_duplicates import near_duplicate_components
 from compwatch.llm.packing import pack_documents
+from compwatch.llm.repetition import repetition_report
 from compwatch.llm.sharding import balanced_shards
 from compwatch.session import ensure_checkpoint_dir
 
@@ -47,3 +49,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = train_languages(labelled.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), "lang"))
     return identify_languages(rows.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_spans").alias("spans"))
+
+
+def text_repetition(spark: SparkSession, tables: str) -> DataFrame:
+    """Repetition figures and verdict for every document."""
+    return repetition_report(_documents(spark, tables))
+
+
+def fingerprint_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document and of a copy with a changed last quarter."""
+    return edit_comparison(_documents(spark, tables))
