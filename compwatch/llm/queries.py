@@ -11,6 +11,7 @@ from compwatch.llm.mixing import mix_sources
 from compwatch.llm.near_duplicates import near_duplicate_components
 from compwatch.llm.packing import pack_documents
 from compwatch.llm.repetition import repetition_report
+from compwatch.llm.secret_scan import find_secrets, train_secret_model
 from compwatch.llm.sharding import balanced_shards
 from compwatch.session import ensure_checkpoint_dir
 
@@ -59,3 +60,15 @@ def text_repetition(spark: SparkSession, tables: str) -> DataFrame:
 def fingerprint_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of every document and of a copy with a changed last quarter."""
     return edit_comparison(_documents(spark, tables))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document, with counts and a digest of what the fixed rules find."""
+    documents = _documents(spark, tables)
+    found = find_secrets(documents, train_secret_model(documents))
+    written = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", span["kind"], span["start"], span["end"])), ",")
+    ruled = F.filter("secrets", lambda span: span["kind"] != "model")
+    count = lambda kind: F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(written(ruled), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
