@@ -10,9 +10,11 @@ from compwatch.llm.language import identify_languages, train_languages
 from compwatch.llm.mixing import mix_sources
 from compwatch.llm.near_duplicates import near_duplicate_components
 from compwatch.llm.packing import pack_documents
+from compwatch.llm.quality_classifier import grade_documents, train_grades
 from compwatch.llm.repetition import repetition_report
 from compwatch.llm.secret_scan import find_secrets, train_secret_model
 from compwatch.llm.sharding import balanced_shards
+from compwatch.llm.surrogates import replace_personal_data
 from compwatch.session import ensure_checkpoint_dir
 
 
@@ -72,3 +74,22 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(written(ruled), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def graded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Grade of every document: 0 harmful, 1 poor, 2 good, learned from the labelled ones."""
+    documents = _documents(spark, tables)
+    labels = spark.read.parquet(f"{tables}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1).cast("int")
+    rated = documents.join(labels, "doc_id").select(
+        F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), grade.alias("grade")).dropna()
+    return grade_documents(documents, train_grades(rated), wanted=2)
+
+
+def private_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    ``spark.compwatch.surrogate.secret`` in the session sets the secret that the surrogates depend on.
+    """
+    secret = spark.conf.get("spark.compwatch.surrogate.secret", "compwatch")
+    return replace_personal_data(_documents(spark, tables), secret)
