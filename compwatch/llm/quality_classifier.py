@@ -23,7 +23,8 @@ SLOTS = 1 << 18
 SAMPLE_DOCUMENTS = 20_000
 #: Rated documents of the sample in which a slot must occur to get a weight.
 LEAST_DOCUMENTS = 5
-PENALTY = 2e-4
+#: Price on the size of weights, divided by the square root of the number of rated texts.
+PENALTY = 0.02
 LEAST_CHANCE = 0.5
 
 _SHAPES = ((re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[0-9]+"), b"9"))
@@ -56,18 +57,18 @@ class GradeModel:
 
 
 def _fit(slots: np.ndarray, starts: np.ndarray, grades: np.ndarray, passes: int = 300, rate: float = 0.05) -> GradeModel:
-    """Cumulative-link regression by Adam steps on all rated texts at once."""
+    """Cumulative-link regression by Adam steps on all rated texts at once; a price on each weight's size clears those of chance words."""
     counts = np.diff(np.append(starts, len(slots)))
     common = np.bincount(slots, minlength=SLOTS) >= LEAST_DOCUMENTS
     levels = int(grades.max())
     above = (grades[:, None] > np.arange(levels)).astype(float)
     shares = np.clip(above.mean(axis=0), 1e-3, 1 - 1e-3)
     theta = np.concatenate([np.zeros(SLOTS), np.maximum.accumulate(-np.log(shares / (1 - shares)))])
-    first, second = np.zeros_like(theta), np.zeros_like(theta)
+    first, second, price = np.zeros_like(theta), np.zeros_like(theta), PENALTY / np.sqrt(len(grades))
     for step in range(1, passes + 1):
         model = GradeModel(theta[:SLOTS], theta[SLOTS:])
         error = model.reaches(np.add.reduceat(model.weights[slots], starts)) - above
-        slope = np.bincount(slots, np.repeat(error.sum(axis=1), counts), SLOTS) / len(grades) + PENALTY * theta[:SLOTS]
+        slope = np.bincount(slots, np.repeat(error.sum(axis=1), counts), SLOTS) / len(grades) + price * np.sign(theta[:SLOTS])
         slope = np.concatenate([slope * common, -error.mean(axis=0)])
         first += 0.1 * (slope - first)
         second += 0.001 * (slope * slope - second)
