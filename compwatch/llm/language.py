@@ -217,7 +217,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, price: float
         for batch in batches:
             texts = [text or b"" for text in batch.column("text").to_pylist()]
             found = []
-            for start, end in chunks(texts, 16 << 20):
+            for start, end in chunks(texts, 8 << 20):
                 found += labeller.label(texts[start:end]) if model.languages else [(UNDETERMINED, 0.0, [])] * (end - start)
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 4 << 20
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
