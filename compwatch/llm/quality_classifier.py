@@ -56,10 +56,14 @@ class GradeModel:
         return 1 / (1 + np.exp(-np.clip(scores[:, None] - self.thresholds, -30, 30)))
 
 
-def _fit(slots: np.ndarray, starts: np.ndarray, grades: np.ndarray, passes: int = 300, rate: float = 0.05) -> GradeModel:
-    """Cumulative-link regression by Adam steps on all rated texts at once; a price on each weight's size clears those of chance words."""
-    counts = np.diff(np.append(starts, len(slots)))
-    common = np.bincount(slots, minlength=SLOTS) >= LEAST_DOCUMENTS
+def _fit(slots: np.ndarray, owners: np.ndarray, grades: np.ndarray, passes: int = 300, rate: float = 0.05) -> GradeModel:
+    """Cumulative-link regression by Adam steps on all rated texts at once.
+
+    ``owners`` has the text of each slot. A price on each weight's size clears the
+    weights of chance words.
+    """
+    common = np.bincount(slots, minlength=SLOTS)[slots] >= LEAST_DOCUMENTS
+    slots, owners = slots[common].astype(np.int64), owners[common].astype(np.int64)
     levels = int(grades.max())
     above = (grades[:, None] > np.arange(levels)).astype(float)
     shares = np.clip(above.mean(axis=0), 1e-3, 1 - 1e-3)
@@ -67,9 +71,9 @@ def _fit(slots: np.ndarray, starts: np.ndarray, grades: np.ndarray, passes: int
     first, second, price = np.zeros_like(theta), np.zeros_like(theta), PENALTY / np.sqrt(len(grades))
     for step in range(1, passes + 1):
         model = GradeModel(theta[:SLOTS], theta[SLOTS:])
-        error = model.reaches(np.add.reduceat(model.weights[slots], starts)) - above
-        slope = np.bincount(slots, np.repeat(error.sum(axis=1), counts), SLOTS) / len(grades) + price * np.sign(theta[:SLOTS])
-        slope = np.concatenate([slope * common, -error.mean(axis=0)])
+        error = model.reaches(np.bincount(owners, model.weights[slots], len(grades))) - above
+        slope = np.bincount(slots, error.sum(axis=1)[owners], SLOTS) / len(grades) + price * np.sign(theta[:SLOTS])
+        slope = np.concatenate([slope, -error.mean(axis=0)])
         first += 0.1 * (slope - first)
         second += 0.001 * (slope * slope - second)
         theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -77,14 +81,17 @@ def _fit(slots: np.ndarray, starts: np.ndarray, grades: np.ndarray, passes: int
     return GradeModel(theta[:SLOTS], theta[SLOTS:])
 
 
-def train_grades(rated: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> GradeModel:
+def train_grades(documents: DataFrame, ratings: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
+                 id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
     """Train on about ``sample_documents`` rated texts, chosen by a hash of their id and read whole.
 
-    ``rated`` has ``id``, ``text`` (binary) and ``grade`` (0, 1, 2, ...). Without two
-    different grades, every text gets the only grade there is.
+    ``ratings`` has one row per rated document: ``rated`` (its id) and ``grade`` (0, 1,
+    2, ...). The sample's ratings are sent to all executors, so no text is shuffled.
+    Without two different grades, every text gets the only grade there is.
     """
-    total = rated.count()
-    sample = rated.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1e6 * min(1.0, sample_documents / max(total, 1))))
+    total = ratings.count()
+    share = int(1e6 * min(1.0, sample_documents / max(total, 1)))
+    sample = F.broadcast(ratings.dropna().where(F.pmod(F.xxhash64("rated"), F.lit(1_000_000)) < share))
 
     def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,13 +102,14 @@ def train_grades(rated: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
                 found.append(sorted({slot for word in distinct for slot in word_slots(word)} | set(length_slots(len(words), len(distinct)))))
             yield pd.DataFrame({"id": batch["id"], "grade": batch["grade"], "slots": found})
 
-    rows = sample.select("id", "text", "grade").mapInPandas(slots, "id long, grade int, slots array<int>").toPandas()
-    rows = rows.sort_values("id", kind="stable")
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
+        "text is not null").join(sample, F.col("id") == F.col("rated")).select("id", "text", "grade")
+    rows = rows.mapInPandas(slots, "id long, grade int, slots array<int>").toPandas().sort_values("id", kind="stable")
     grades = rows["grade"].to_numpy()
     if len(set(grades)) < 2:
         return GradeModel(np.zeros(SLOTS), np.full(int(grades.max(initial=0)), -30.0))
-    lengths = rows["slots"].map(len).to_numpy()
-    return _fit(np.concatenate(rows["slots"].tolist()), np.cumsum(lengths) - lengths, grades)
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), rows["slots"].map(len))
+    return _fit(np.concatenate(rows.pop("slots").tolist()), owners, grades)
 
 
 class Scores(dict):

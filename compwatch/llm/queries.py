@@ -81,9 +81,8 @@ def graded_documents(spark: SparkSession, tables: str) -> DataFrame:
     documents = _documents(spark, tables)
     labels = spark.read.parquet(f"{tables}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
     grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1).cast("int")
-    rated = documents.join(labels, "doc_id").select(
-        F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), grade.alias("grade")).dropna()
-    return grade_documents(documents, train_grades(rated), wanted=2)
+    ratings = labels.select(F.col("doc_id").alias("rated"), grade.alias("grade"))
+    return grade_documents(documents, train_grades(documents, ratings), wanted=2)
 
 
 def private_documents(spark: SparkSession, tables: str) -> DataFrame:
