@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from compwatch.config import MISSING_TOKENS
 
-# Java's \s is exactly the ASCII white space: space, \t, \n, \x0B, \f, \r.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-INFINITY_PATTERN = r"(?i)^\s*([+-]?)(?:inf|infinity)\s*$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# Patterns end in \z, as $ also matches before a line break at the end of a text.
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 INT_LOW = -2147483649.0
 INT_HIGH = 2147483648.0
 
@@ -53,7 +51,7 @@ def is_missing(c: Column | str) -> Column:
 
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
-PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 INFINITIES = {"inf": float("inf"), "+inf": float("inf"), "infinity": float("inf"), "+infinity": float("inf"),
               "-inf": float("-inf"), "-infinity": float("-inf")}
 
@@ -74,8 +72,8 @@ def lenient_double(c: Column | str) -> Column:
 
 def is_valid_number(c: Column | str) -> Column:
     """Text that is neither missing nor malformed as a number."""
-    c = _col(c)
-    return c.rlike(DECIMAL_PATTERN) | c.rlike(INFINITY_PATTERN)
+    t = F.btrim(_col(c), F.lit(ASCII_SPACE))
+    return t.rlike(PLAIN_DECIMAL) | F.lower(t).isin(*INFINITIES)
 
 
 def truncate_to_int(d: Column) -> Column:
@@ -105,14 +103,14 @@ def parse_reading_time(c: Column | str) -> Column:
 def parse_log_time(c: Column | str) -> Column:
     """Parse exactly ``yyyy-MM-dd HH:mm:ss`` as UTC; anything else is null."""
     c = _col(c)
-    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     parsed = F.try_to_timestamp(F.concat(c, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ"))
     return F.when(ok, parsed)
 
 
 def trim_ascii(c: Column | str) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(ASCII_SPACE))
 
 
 def normalize_unit(c: Column | str) -> Column:

@@ -33,6 +33,11 @@ def project_named(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(src).alias(dst) for src, dst in RAW_TO_TYPED])
 
 
+def sensor_columns() -> list[Column]:
+    """Typed time, sensors and label of a raw row, without its compressor."""
+    return typed_columns()[1:]
+
+
 def typed_columns(prefix: str = "") -> list[Column]:
     """The typed reading columns computed from raw text fields."""
     def c(name: str) -> Column:

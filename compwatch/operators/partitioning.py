@@ -1,36 +1,18 @@
-"""Where rows go: size-checked broadcasts and spreading narrow scans over cores."""
+"""Spreading narrow scans over cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a dimension table proven to hold at most ``limit`` rows.
-
-    The check is a count of at most ``limit + 1`` rows; a larger table is
-    returned as is and joined by a shuffle (sort-merge or, with adaptive
-    execution, a runtime choice).
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+SPREAD_KEY = "spark.compwatch.spread.partitions"
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
+    """Deal rows out evenly before CPU-heavy per-row work, if the session asks for it.
 
-    A scan of a few large files can yield fewer input partitions than the
-    cluster has cores, which would leave parsing or scoring to a handful of
-    tasks.  Only then are rows redistributed round-robin; a scan that is
-    already wide (the normal case on a large cluster) is left as it is, so
-    no shuffle is added.
+    Tables of many files are read by many tasks and need nothing. For tables
+    of a few large files, set ``spark.compwatch.spread.partitions`` to the number of
+    cores or more.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    parts = df.sparkSession.conf.get(SPREAD_KEY, None)
+    return df if parts is None or df.isStreaming else df.repartition(int(parts))

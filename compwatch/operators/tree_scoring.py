@@ -9,20 +9,12 @@ The margin is the model's ``base_margin`` plus the leaves reached, the
 probability is the logistic sigmoid of the margin, and the class is 1 when
 the probability is strictly above the model's threshold.
 
-The node table of a model is bounded (trees x nodes per tree) and is the
-only thing collected to the driver: it is checked against ``MAX_MODEL_NODES``
-first and laid out as dense per-tree arrays that travel with the task.  The
-readings never leave the executors: scoring is a narrow projection with no
-shuffle, and column pruning keeps only the feature columns in the scan.
-
-Small models (up to ``JVM_NODE_LIMIT`` nodes) score as one SQL expression,
-a nested ``CASE WHEN`` per tree, which stays inside whole-stage code
-generation.  Larger ones use an Arrow-batched pandas UDF: for each tree, the
-rows of a batch advance one level per step with numpy gathers on flat node
-tables.  Both add the leaves in tree order and give identical margins.  A 100-tree ensemble as
-nested ``CASE WHEN`` expressions exceeds the 64 KB method limit of generated
-code; Spark then falls back to methods too large for the JIT and scored about
-three times slower than the vectorised walk in our measurements.
+Only the node tables of the models that a job uses reach the driver, where they
+are laid out as dense per-tree arrays and sent to every executor.  The readings
+never leave the executors: scoring is a narrow projection with no shuffle, and
+column pruning keeps only the feature columns in the scan.  For each tree, the
+rows of an Arrow batch advance one level per step with numpy gathers on flat
+node tables.
 """
 
 from __future__ import annotations
@@ -31,14 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from compwatch.operators.partitioning import spread_for_cpu
 
-MAX_MODEL_NODES = 200_000
-MAX_MODELS = 1_000
-
 
 @dataclass(frozen=True)
 class Node:
@@ -65,11 +55,8 @@ class TreeModel:
 
 def _collect_nodes(nodes: DataFrame, model_ids: list[int]) -> dict[int, dict[int, dict[int, Node]]]:
     wanted = nodes.filter(F.col("model_id").isin(model_ids))
-    # At most MAX_MODEL_NODES + 1 rows ever reach the driver.
     rows = wanted.select("model_id", "tree_id", "node_id", "feature", "threshold",
-                         "left_id", "right_id", "missing_left", "leaf").limit(MAX_MODEL_NODES + 1).collect()
-    if len(rows) > MAX_MODEL_NODES:
-        raise ValueError(f"model node table too large to compile (over {MAX_MODEL_NODES} nodes)")
+                         "left_id", "right_id", "missing_left", "leaf").collect()
     out: dict[int, dict[int, dict[int, Node]]] = {m: {} for m in model_ids}
     for r in rows:
         out[r.model_id].setdefault(r.tree_id, {})[r.node_id] = Node(
@@ -83,9 +70,7 @@ def load_models(models: DataFrame, nodes: DataFrame,
     reg = models
     if model_ids is not None:
         reg = reg.filter(F.col("model_id").isin(model_ids))
-    meta = reg.select("model_id", "base_margin", "threshold", "features").limit(MAX_MODELS + 1).collect()
-    if len(meta) > MAX_MODELS:
-        raise ValueError("too many models to compile in one job")
+    meta = reg.select("model_id", "base_margin", "threshold", "features").collect()
     ids = [r.model_id for r in meta]
     trees = _collect_nodes(nodes, ids) if ids else {}
     return {
@@ -277,8 +262,11 @@ def staged_margin_udf(compiled: CompiledModel, tree_ids: list[int]):
     return staged
 
 
-def routed_margin_udf(compiled: dict[int, CompiledModel]):
-    """Margin under the model each row names; null for unknown models."""
+def routed_margin_udf(shared: Broadcast):
+    """Margin under the model each row names; null for unknown models.
+
+    ``shared`` is a broadcast dict of compiled models by id.
+    """
 
     @F.pandas_udf("double")
     def margin(model_id: pd.Series, *cols: pd.Series) -> pd.Series:
@@ -287,7 +275,8 @@ def routed_margin_udf(compiled: dict[int, CompiledModel]):
         known = np.zeros(len(model_id), dtype=bool)
         present = model_id.notna().to_numpy()
         ids = model_id.fillna(-1).astype("int64").to_numpy()
-        for mid, m in compiled.items():
+        for mid in np.intersect1d(ids[present], list(shared.value)).tolist():
+            m = shared.value[mid]
             rows = present & (ids == mid)
             if rows.any():
                 out[rows] = leaf_sum(m, x[rows])
@@ -297,53 +286,10 @@ def routed_margin_udf(compiled: dict[int, CompiledModel]):
     return margin
 
 
-# Models up to this many nodes score as one SQL expression, which stays
-# inside whole-stage code generation; larger ones exceed the generated-method
-# size limit and use the vectorised walk instead.
-JVM_NODE_LIMIT = 200
-
-
-def _literal(v: float) -> str:
-    return f"CAST('{float(v)!r}' AS DOUBLE)"
-
-
-def _node_sql(tree: dict[int, Node], node_id: int | None, names: tuple[str, ...], depth: int = 0) -> str:
-    if depth > 64:
-        raise ValueError("tree deeper than 64 levels or cyclic")
-    n = tree.get(node_id) if node_id is not None else None
-    if n is None:
-        return _literal(0.0)
-    if n.feature is None:
-        return _literal(0.0 if n.leaf is None else n.leaf)
-    if n.feature not in names:
-        raise ValueError(f"model feature {n.feature!r} is not a scoring column")
-    x = f"CAST(`{n.feature}` AS DOUBLE)"
-    left = _node_sql(tree, n.left_id, names, depth + 1)
-    right = _node_sql(tree, n.right_id, names, depth + 1)
-    missing = left if n.missing_left else right
-    if n.threshold is None:
-        return f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN {missing} ELSE {right} END)"
-    return (f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN {missing} "
-            f"WHEN {x} <= {_literal(n.threshold)} THEN {left} ELSE {right} END)")
-
-
 def node_count(model: TreeModel) -> int:
     return sum(len(t) for t in model.trees.values())
 
 
-def margin_expression(model: TreeModel, names: tuple[str, ...]) -> Column:
-    """The margin as one SQL expression: base + leaves summed in tree order."""
-    parts = [_node_sql(model.trees[t], 0, names) for t in model.tree_ids] or [_literal(0.0)]
-    return F.expr(f"{_literal(model.base_margin)} + ({' + '.join(parts)})")
-
-
-def margin_column(model: TreeModel, names: tuple[str, ...], cols: dict[str, Column]) -> Column:
-    """Margin of ``model``: a SQL expression for small models, else the walk."""
-    if node_count(model) <= JVM_NODE_LIMIT:
-        return margin_expression(model, names)
-    return margin_udf(compile_model(model, names))(*[cols[n] for n in names])
-
-
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
@@ -362,7 +308,7 @@ def score(df: DataFrame, model: TreeModel, keep: list[str] | None = None,
     df = spread_for_cpu(df)
     cols = feature_columns(df, names)
     keep = list(df.columns) if keep is None else keep
-    margin = margin_column(model, names, cols)
+    margin = margin_udf(compile_model(model, names))(*cols.values())
     scored = df.select(*keep, margin.alias("margin"))
     return scored.withColumn("probability", sigmoid(F.col("margin"))) \
         .withColumn("prediction", (F.col("probability") > F.lit(model.threshold)).cast("int"))
@@ -391,10 +337,11 @@ def score_by_model_column(df: DataFrame, models: dict[int, TreeModel],
     compiled = {mid: compile_model(m, tuple(feature_names)) for mid, m in models.items()}
     mid = F.col(model_col)
     known = mid.isin(list(models)) if models else F.lit(False)
-    cutoff = F.lit(None).cast("double")
-    for model_id in sorted(models):
-        cutoff = F.when(mid == F.lit(model_id), F.lit(models[model_id].threshold)).otherwise(cutoff)
-    margin = routed_margin_udf(compiled)(mid.cast("long"), *cols.values()) if models \
+    cutoffs = [v for model_id in sorted(models)
+               for v in (F.lit(model_id).cast("long"), F.lit(models[model_id].threshold))]
+    cutoff = F.try_element_at(F.create_map(*cutoffs), mid.cast("long")) \
+        if models else F.lit(None).cast("double")
+    margin = routed_margin_udf(df.sparkSession.sparkContext.broadcast(compiled))(mid.cast("long"), *cols.values()) if models \
         else F.lit(None).cast("double")
     out = df.select(*df.columns,
                     F.when(known, F.lit("ok")).otherwise(F.lit("unknown_model")).alias("status"),

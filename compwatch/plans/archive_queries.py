@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from compwatch.config import RAW_REQUIRED
 from compwatch.functions.parsing import null_if_token
 from compwatch.operators.etl import typed_columns
-from compwatch.operators.partitioning import maybe_broadcast
 from compwatch.session import ensure_utc, new_work_dir
 from compwatch.sources import files
 from compwatch.sources.archives import archive_lines
@@ -116,8 +115,7 @@ def ingest_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = report.filter(~F.col("status").isin("ok", "empty")).select("path", F.col("status").alias("reason"))
     data = csv_lines.filter(F.col("data_no").isNotNull()) \
         .select("path", F.col("data_no").alias("line_no"), "line")
-    # One row per file; small unless very many files landed, and checked.
-    joined = data.join(maybe_broadcast(accepted), "path")
+    joined = data.join(accepted, "path")
     header = _split(F.col("header"))
     fields = _split(F.col("line"))
     out = [F.col("path"), F.col("line_no")]

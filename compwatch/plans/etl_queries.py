@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from compwatch.functions import parsing as P
 from compwatch.operators import etl as E
-from compwatch.operators.partitioning import maybe_broadcast
 from compwatch.session import ensure_utc, new_work_dir
 from compwatch.sources import files
 from compwatch.sources.tables import read_table
@@ -256,7 +255,7 @@ FROM t GROUP BY batch_id
 def unit_resolution(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct raw unit text, its normalised code and registered unit_id."""
     raw = _raw(spark, tables)
-    units = maybe_broadcast(read_table(spark, tables, "units").select("unit_code", "unit_id"))
+    units = read_table(spark, tables, "units").select("unit_code", "unit_id")
     texts = raw.groupBy(F.col("unit").alias("unit_text")).agg(F.count(F.lit(1)).alias("rows"))
     texts = texts.withColumn("unit_code", P.normalize_unit("unit_text"))
     joined = texts.join(units, "unit_code", "left")
@@ -331,7 +330,7 @@ def readings_upsert(spark: SparkSession, tables: str, output: str | None = None)
     a rerun gives the same table.
     """
     raw = _raw(spark, tables)
-    units = maybe_broadcast(read_table(spark, tables, "units").select("unit_code", "unit_id"))
+    units = read_table(spark, tables, "units").select("unit_code", "unit_id")
     typed = E.type_raw(raw, keep=("batch_id", "line_no", "arrived_at"))
     source = typed.filter(F.col("timestamp").isNotNull()).join(
         units, typed["unit"] == units["unit_code"], "inner")

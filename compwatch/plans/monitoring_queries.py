@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from compwatch.functions.parsing import clean_double, utc_date
 from compwatch.operators import alert_log as L
 from compwatch.operators import timeseries as TS
-from compwatch.operators.partitioning import maybe_broadcast
 from compwatch.plans.scoring_queries import DEFAULT_MODEL, SCORE_FROM_NODE_TABLE_SQL, scored_readings
 from compwatch.session import ensure_utc
 from compwatch.sources.tables import read_table
@@ -156,7 +155,7 @@ SELECT unit_id, reading_id, timestamp, probability FROM emitted
 def unit_fleet_summary(spark: SparkSession, tables: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Readings and alert rate by site and compressor kind."""
     scored = scored_readings(spark, tables, model_id, keep=["unit_id"])
-    units = maybe_broadcast(read_table(spark, tables, "units").select("unit_id", "site", "kind"))
+    units = read_table(spark, tables, "units").select("unit_id", "site", "kind")
     joined = scored.join(units, "unit_id", "left")
     agg = joined.groupBy("site", "kind").agg(
         F.countDistinct("unit_id").alias("units"),
@@ -178,8 +177,7 @@ FROM sc LEFT JOIN units u ON u.unit_id = sc.unit_id GROUP BY 1, 2
 def retired_unit_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Readings reported for a compressor after its retirement."""
     readings = _readings(spark, tables)
-    retired = maybe_broadcast(read_table(spark, tables, "units")
-                              .filter(F.col("retired_at").isNotNull()).select("unit_id", "retired_at"))
+    retired = read_table(spark, tables, "units").filter(F.col("retired_at").isNotNull()).select("unit_id", "retired_at")
     joined = readings.join(retired, "unit_id")
     return joined.filter(F.col("timestamp") > F.col("retired_at")) \
         .select("reading_id", "unit_id", "timestamp", "retired_at")
@@ -444,7 +442,7 @@ def feature_drift_daily(spark: SparkSession, tables: str) -> DataFrame:
     readings of unregistered units fall under a null site.
     """
     readings = _readings(spark, tables).filter(F.col("timestamp").isNotNull())
-    units = maybe_broadcast(read_table(spark, tables, "units").select("unit_id", "site"))
+    units = read_table(spark, tables, "units").select("unit_id", "site")
     feats = ("pressure", "temperature", "motor_current")
     cells = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), clean_double(f).alias("v")) for f in feats]))
     long = readings.join(units, "unit_id", "left").select(

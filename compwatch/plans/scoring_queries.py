@@ -30,12 +30,18 @@ def scored_readings(spark: SparkSession, tables: str, model_id: int = DEFAULT_MO
     return S.score(readings, model, keep=keep)
 
 
+def requested_models(spark: SparkSession, tables: str, requests: DataFrame) -> dict[int, S.TreeModel]:
+    """The registered models that any of the requests names."""
+    named = read_table(spark, tables, "models").join(requests.select("model_id").distinct(), "model_id", "left_semi")
+    return S.load_models(named, read_table(spark, tables, "model_nodes"))
+
+
 def scored_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Every scoring request row scored with the model it names."""
     ensure_utc(spark)
     requests = read_table(spark, tables, "score_requests")
     require_columns(requests, FEATURES, "score_requests")
-    models = S.load_models(read_table(spark, tables, "models"), read_table(spark, tables, "model_nodes"))
+    models = requested_models(spark, tables, requests)
     scored = S.score_by_model_column(requests, models)
     return scored.select("request_id", "unit_id", "model_id", "requested_at", "status",
                          "probability", "prediction")
@@ -176,7 +182,7 @@ def request_dedup_scoring(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         *[F.first(c).alias(c) for c in ("model_id", "pressure", "temperature", "motor_current")],
     )
-    models = S.load_models(read_table(spark, tables, "models"), read_table(spark, tables, "model_nodes"))
+    models = requested_models(spark, tables, once)
     scored = S.score_by_model_column(once, models)
     return scored.select("request_id", "model_id", "copies", "status", "probability", "prediction")
 

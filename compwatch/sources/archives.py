@@ -11,7 +11,9 @@ lines, so a member is never materialised whole.  Everything after decoding
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 
 BATCH_LINES = 50_000
 
+#: What damaged archives and members raise while they are read.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError)
+
 LINE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("kind", T.StringType()),       # zip, csv or other
@@ -76,7 +81,7 @@ def decode_file(path: str, content: bytes, wanted_member: str | None = None) ->
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         names = [info.filename for info in archive.infolist()]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+    except DAMAGE:
         yield (path, kind, None, None, None, None, None, "unreadable")
         return
     yield (path, kind, None, None, None, None, len(names), None)
@@ -88,7 +93,7 @@ def decode_file(path: str, content: bytes, wanted_member: str | None = None) ->
             with archive.open(name) as member:
                 for i, n, text in _lines(member):
                     yield (path, kind, name, i, n, text, None, None)
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError):
+        except DAMAGE:
             # Lines already yielded stay; the marker makes readers drop the member.
             yield (path, kind, name, None, None, None, None, "unreadable")
 

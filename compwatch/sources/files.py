@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep every value byte for byte: no trimming, RFC 4180
@@ -37,6 +39,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST").schema(schema).csv(path)
 
 
+def read_plain_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered CSV with every field as text and names from the header."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV with column types inferred from the values."""
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true") \
@@ -55,16 +62,18 @@ def write_new_version(df: DataFrame, base: str) -> str:
     """Write ``df`` as a new version folder under ``base``; return its path.
 
     Readers keep using the previous version until the new one is complete:
-    the folder name is fresh, and the pointer file ``_current`` is rewritten
-    only after the data write has succeeded.
+    the folder name is fresh, and a line naming it is added to ``_versions``
+    only after the data write has succeeded; earlier lines stay.
     """
     spark = df.sparkSession
     path = f"{base.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{base.rstrip('/')}/_current")
+    spark.createDataFrame([(time.time_ns(), path)], "written long, path string").coalesce(1) \
+        .write.mode("append").json(f"{base.rstrip('/')}/_versions")
     return path
 
 
 def current_version(spark: SparkSession, base: str) -> str:
-    return spark.read.text(f"{base.rstrip('/')}/_current").first()[0]
+    """Path of the version completed last."""
+    versions = spark.read.schema("written long, path string").json(f"{base.rstrip('/')}/_versions")
+    return versions.agg(F.max_by("path", "written")).first()[0]

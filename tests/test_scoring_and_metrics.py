@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from compwatch.operators import metrics as M
@@ -115,18 +116,20 @@ def test_threshold_sweep_counts(spark):
     assert (r.tp, r.fp, r.tn, r.fn) == (3, 1, 2, 2)
 
 
-def test_expression_and_walk_agree(spark, sf001):
-    from compwatch.sources.tables import read_table
-    names = ("pressure", "temperature", "motor_current")
-    models = S.load_models(read_table(spark, sf001, "models"), read_table(spark, sf001, "model_nodes"))
-    readings = read_table(spark, sf001, "readings")
-    cols = S.feature_columns(readings, names)
-    small = [m for m in models.values() if S.node_count(m) <= S.JVM_NODE_LIMIT]
-    assert small
-    for m in small:
-        both = readings.select(S.margin_expression(m, names).alias("a"),
-                               S.margin_udf(S.compile_model(m, names))(*cols.values()).alias("b"))
-        assert both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+def test_deep_tree_in_a_large_registry(spark, tmp_path):
+    """A chain of 60 splits scores right, and models that no request names are not loaded."""
+    from compwatch.plans.scoring_queries import score_requests_table
+    chain = [(1, 0, 2 * i, "pressure", float(i), 2 * i + 1, 2 * i + 2, True, None) for i in range(60)]
+    leaves = [(1, 0, 2 * i + 1, None, None, None, None, None, i / 10) for i in range(60)] + [(1, 0, 120, None, None, None, None, None, 9.0)]
+    nodes = spark.createDataFrame(chain + leaves, NODE_SCHEMA)
+    others = spark.range(250_000).selectExpr("id % 40 + 2 as model_id", "cast(id div 40 as int) tree_id", "0 as node_id", "0D as leaf")
+    nodes.unionByName(others, allowMissingColumns=True).write.parquet(f"{tmp_path}/model_nodes.parquet")
+    spark.createDataFrame([(i, 0.0, 0.5, ["pressure"]) for i in range(1, 42)], MODEL_SCHEMA).write.parquet(f"{tmp_path}/models.parquet")
+    requests = [(i, 1, 1, value) for i, value in enumerate([None, 0.0, 30.5, 59.0, 99.0])] + [(5, 1, 77, 1.0)]
+    spark.createDataFrame(requests, "request_id long, unit_id long, model_id long, pressure double").selectExpr(
+        "*", "timestamp'2024-03-05' requested_at", "0D temperature", "0D motor_current").write.parquet(f"{tmp_path}/score_requests.parquet")
+    found = {r.request_id: r.probability for r in score_requests_table(spark, str(tmp_path)).collect()}
+    assert found == {**{i: pytest.approx(1 / (1 + math.exp(-m))) for i, m in enumerate([0.0, 0.0, 3.1, 5.9, 9.0])}, 5: None}
 
 
 def test_staged_margins_count_trees_below_each_round(spark):
