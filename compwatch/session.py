@@ -58,14 +58,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def _warehouse(spark: SparkSession) -> str:
+    """Warehouse folder, the fallback of a session on one machine; on a cluster it may not be shared."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; when none is set, one below the warehouse.
 
-    The warehouse folder is the session's own shared table storage, so the
-    fallback is reachable from every executor.
+    The fallback holds for sessions on one machine only; on a cluster without a
+    shared folder this fails.
     """
     found = checkpoint_dir(spark)
     if found:
