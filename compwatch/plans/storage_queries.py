@@ -50,12 +50,13 @@ def readings_by_day_write(spark: SparkSession, tables: str, output: str | None =
     """Write readings partitioned by UTC day so day filters prune files; read back.
 
     Rows are clustered by day before the write so each task writes few day
-    folders; null times land in the default null-partition folder.
+    folders; Spark splits days above its advisory partition size over several
+    tasks. Null times land in the default null-partition folder.
     """
     ensure_utc(spark)
     path = output or new_work_dir(spark, "readings-by-day")
     readings = read_table(spark, tables, "readings").withColumn("day", utc_date("timestamp"))
-    files.write_parquet(readings.repartition("day"), path, partition_by=["day"])
+    files.write_parquet(readings.hint("rebalance", "day"), path, partition_by=["day"])
     return spark.read.parquet(path).select(*READINGS_COLUMNS, F.col("day").cast("date"))
 
 

@@ -45,3 +45,17 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf001, capsys):
     evaluation_queries.confusion_counts(spark, sf001).explain()
     plan = capsys.readouterr().out
     assert "PushedFilters: [In(air_intake, [0,1])]" in plan
+
+
+def test_a_large_day_has_several_files(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr(
+        "id reading_id", "id % 5 unit_id", "timestamp'2024-03-05' + make_interval(0, 0, 0, 0, 0, 0, id % 80000) timestamp",
+        "rand(1) pressure", "rand(2) temperature", "rand(3) motor_current", "cast(id % 2 as int) air_intake")
+    rows.write.parquet(f"{tmp_path}/readings.parquet")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        storage_queries.readings_by_day_write(spark, str(tmp_path), f"{tmp_path}/out")
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "out" / "day=2024-03-05").glob("*.parquet"))) > 1
