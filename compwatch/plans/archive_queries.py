@@ -31,15 +31,9 @@ def _landed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def member_lines(landed: DataFrame) -> DataFrame:
-    """Every line of every ``.csv`` member of readable archives."""
+    """Every line of every ``.csv`` member that can be read; a narrow step without a shuffle."""
     lines = archive_lines(landed.filter(F.col("path").endswith(".zip")))
-    bad = lines.filter(F.col("problem").isNotNull()).select("path", F.col("member").alias("bad_member"))
-    good = lines.filter(F.col("line_no").isNotNull())
-    # An archive whose directory is unreadable gives only its marker, so no
-    # lines; a member that fails mid-way is dropped whole.
-    good = good.join(bad, (good["path"] == bad["path"]) & good["member"].eqNullSafe(bad["bad_member"]),
-                     "left_anti")
-    return good.select("path", "member", "line_no", "line")
+    return lines.filter(F.col("line_no").isNotNull()).select("path", "member", "line_no", "line")
 
 
 def archive_member_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,29 +45,28 @@ def _split(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def file_report(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(status per file, lines of the CSV each file is read as).
+def landed_lines(landed: DataFrame) -> DataFrame:
+    """Decoded lines and markers of every landed file; of an archive, those of its readings member."""
+    return archive_lines(landed, wanted_member=READINGS_MEMBER)
+
+
+def file_report(lines: DataFrame) -> DataFrame:
+    """Status, counts and header of each file, from its decoded lines (see ``landed_lines``).
 
     Status is the first of unreadable, missing_member, other_type,
-    missing_column, long_line, empty, ok that applies.
+    missing_column, long_line, empty, ok that applies.  One partial
+    aggregation per file finds everything it depends on.
     """
-    lines = archive_lines(landed, wanted_member=READINGS_MEMBER)
-    csv_lines = lines.filter(F.col("line_no").isNotNull())
-    line_fields = F.size(_split(F.col("line")))
-    per_line = csv_lines.groupBy("path").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
-        F.count(F.when((F.col("line_no") >= 1) & (F.col("line") != ""), 1)).alias("data_lines"),
-        F.max(F.when((F.col("line_no") >= 1) & (F.col("line") != ""), line_fields)).alias("max_fields"),
-    )
-    markers = lines.filter(F.col("line_no").isNull()).groupBy("path").agg(
-        F.first("kind").alias("kind"),
+    data_line = (F.col("line_no") >= 1) & (F.col("line") != "")
+    info = lines.groupBy("path").agg(
+        F.max("kind").alias("kind"),
         F.max("members").alias("members"),
         F.max(F.when(F.col("problem").isNotNull(), 1)).alias("unreadable"),
-        F.max(F.when(F.col("member") == READINGS_MEMBER, 1)).alias("member_marker"),
+        F.max(F.when(F.col("member") == READINGS_MEMBER, 1)).alias("has_member"),
+        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
+        F.count(F.when(data_line, 1)).alias("data_lines"),
+        F.max(F.when(data_line, F.size(_split(F.col("line"))))).alias("max_fields"),
     )
-    has_member = lines.filter(F.col("member") == READINGS_MEMBER).select("path").distinct() \
-        .withColumn("has_member", F.lit(True))
-    info = markers.join(per_line, "path", "left").join(has_member, "path", "left")
     header = _split(F.col("header"))
     lacks = F.lit(False)
     for c in RAW_REQUIRED:
@@ -85,35 +78,34 @@ def file_report(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("kind") == "other", "other_type")
         .when(lacks, "missing_column")
         .when(F.col("max_fields") > F.size(header), "long_line")
-        .when(F.coalesce(F.col("data_lines"), F.lit(0)) == 0, "empty")
+        .when(F.col("data_lines") == 0, "empty")
         .otherwise("ok")
     )
     read_as_csv = status.isin("missing_column", "long_line", "empty", "ok")
-    report = info.select(
+    return info.select(
         "path", status.alias("status"),
-        F.when(read_as_csv, F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")).alias("data_lines"),
+        F.when(read_as_csv, F.col("data_lines")).alias("data_lines"),
         F.when((F.col("kind") == "zip") & F.col("unreadable").isNull(), F.col("members")).alias("members"),
         "header",
     )
-    return report, csv_lines
 
 
 def archive_status_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each landed file classified as loadable or rejected, with data-line and member counts."""
-    report, _ = file_report(_landed(spark, tables))
+    report = file_report(landed_lines(_landed(spark, tables)))
     return report.select("path", "status", "data_lines", "members")
 
 
-def ingest_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of accepted files with the six text fields, rejected files with reasons).
 
     Columns bind by header name; a field absent on a short line or equal to a
     missing-value token is null.
     """
-    report, csv_lines = file_report(landed)
+    report = file_report(lines)
     accepted = report.filter(F.col("status").isin("ok", "empty")).select("path", "header")
     rejected = report.filter(~F.col("status").isin("ok", "empty")).select("path", F.col("status").alias("reason"))
-    data = csv_lines.filter(F.col("data_no").isNotNull()) \
+    data = lines.filter(F.col("data_no").isNotNull()) \
         .select("path", F.col("data_no").alias("line_no"), "line")
     joined = data.join(accepted, "path")
     header = _split(F.col("header"))
@@ -137,8 +129,12 @@ def ingest_archives(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def ingest_landed(spark: SparkSession, landed: DataFrame, base: str) -> DataFrame:
-    """Ingest a DataFrame of landed files (``path``, ``content``) into ``base``."""
-    rows, rejected = ingest_rows(landed)
+    """Ingest a DataFrame of landed files (``path``, ``content``) into ``base``.
+
+    Files are decoded once, into ``<base>/lines``; all else reads those lines.
+    """
+    files.write_parquet(landed_lines(landed), f"{base}/lines")
+    rows, rejected = ingest_rows(spark.read.parquet(f"{base}/lines"))
     files.write_parquet(rejected, f"{base}/rejected")
     files.write_csv(rows, f"{base}/rows")
     back = files.read_csv(spark, f"{base}/rows", _INGEST_SCHEMA)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BATCH_LINES = 50_000
+CHECK_BYTES = 1 << 20
 
 #: What damaged archives and members raise while they are read.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError)
@@ -62,12 +63,21 @@ def _lines(stream) -> Iterator[tuple[int, int | None, str]]:
         yield i, number, raw.decode("utf-8", errors="replace")
 
 
+def _check(archive: zipfile.ZipFile, name: str) -> None:
+    """Read a member to its end, a piece at a time, so that damage shows before any line is given."""
+    with archive.open(name) as member:
+        while member.read(CHECK_BYTES):
+            pass
+
+
 def decode_file(path: str, content: bytes, wanted_member: str | None = None) -> Iterator[tuple]:
     """Rows of ``LINE_SCHEMA`` for one landed file.
 
     Archives give one marker row (member count, or ``unreadable``) and the
-    lines of every ``.csv`` member (only ``wanted_member`` when given);
-    plain ``.csv`` files give their lines; other files only a marker row.
+    lines of every ``.csv`` member (only ``wanted_member`` when given) that
+    can be read to its end; a damaged member gives an ``unreadable`` marker
+    and no lines.  Plain ``.csv`` files give their lines; other files only a
+    marker row.
     """
     kind = file_kind(path)
     if kind == "csv":
@@ -90,12 +100,13 @@ def decode_file(path: str, content: bytes, wanted_member: str | None = None) ->
             continue
         yield (path, kind, name, None, None, None, None, None)
         try:
-            with archive.open(name) as member:
-                for i, n, text in _lines(member):
-                    yield (path, kind, name, i, n, text, None, None)
+            _check(archive, name)
         except DAMAGE:
-            # Lines already yielded stay; the marker makes readers drop the member.
             yield (path, kind, name, None, None, None, None, "unreadable")
+            continue
+        with archive.open(name) as member:
+            for i, n, text in _lines(member):
+                yield (path, kind, name, i, n, text, None, None)
 
 
 def _decoder(wanted_member: str | None):

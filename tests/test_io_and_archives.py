@@ -6,7 +6,7 @@ import zipfile
 
 from compwatch.operators import alert_log as L
 from compwatch.plans import archive_queries
-from compwatch.plans.archive_queries import file_report, ingest_rows, member_lines
+from compwatch.plans.archive_queries import file_report, ingest_rows, landed_lines, member_lines
 from compwatch.sources import files
 
 HEADER = ",timestamp,DV_pressure,Oil_temperature,Motor_current,COMP,Reservoir_pressure,unit\n"
@@ -44,7 +44,7 @@ def _landed(spark):
 
 
 def test_status_report(spark):
-    report, _ = file_report(_landed(spark))
+    report = file_report(landed_lines(_landed(spark)))
     got = {r.path: (r.status, r.data_lines, r.members) for r in report.collect()}
     assert got["a/good.zip"] == ("ok", 2, 2)
     assert got["a/reordered.zip"] == ("ok", 1, 2)
@@ -59,7 +59,7 @@ def test_status_report(spark):
 
 
 def test_ingest_binds_by_name_and_nulls_tokens(spark):
-    rows, rejected = ingest_rows(_landed(spark))
+    rows, rejected = ingest_rows(landed_lines(_landed(spark)))
     got = {(r.path, r.line_no): r for r in rows.collect()}
     assert got[("a/good.zip", 2)].DV_pressure is None and got[("a/good.zip", 2)].Oil_temperature is None
     assert got[("a/good.zip", 2)].unit == "CPR-0001"
@@ -105,9 +105,9 @@ def test_log_append_keeps_earlier_lines(spark, tmp_path):
 def test_blank_lines_do_not_count_as_data_lines(spark):
     text = HEADER + "0,2024-03-01 00:00:00,1,2,3,1,8,CPR-1\n\n1,2024-03-01 00:00:10,1,2,3,0,8,CPR-1\n"
     landed = spark.createDataFrame([("b/gap.csv", text.encode())], "path string, content binary")
-    rows, _ = ingest_rows(landed)
+    rows, _ = ingest_rows(landed_lines(landed))
     assert sorted((r.line_no, r.COMP) for r in rows.collect()) == [(1, "1"), (2, "0")]
-    report, _ = file_report(landed)
+    report = file_report(landed_lines(landed))
     assert report.first().data_lines == 2
 
 
