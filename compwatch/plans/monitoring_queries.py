@@ -3,7 +3,7 @@ alert logs and the unit registry."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from compwatch.functions.parsing import clean_double, utc_date
@@ -383,33 +383,28 @@ UNION ALL SELECT 'air_intake', count(*), count(*) - count(air_intake), 0 FROM re
 """
 
 
-def sensor_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 10_000,
-                            exact_below: int = 1_000) -> DataFrame:
+QUANTILE_STEPS = 200
+
+
+def sensor_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of oil temperature per compressor.
 
-    Units with many values use ``percentile_approx``: a mergeable sketch per
-    unit, so the work is a partial aggregation and a busy unit never sits in
-    one task; its rank error is about n / accuracy.  Units with fewer than
-    ``exact_below`` values (where that error, plus the sketch's rounding up
-    to the next rank, would be a large share of n) take the value at the
-    nearest rank from their sorted values, a list of bounded length.
+    One mergeable sketch per unit answers all multiples of half a percent, so
+    the work is one partial aggregation and a busy unit never sits in one
+    task.  Of these answers each percentile takes the one that lies in the
+    middle of its nearest rank: for small units that is exactly this rank, for
+    large ones the percentile itself, within about n / accuracy ranks.
     """
-    t = clean_double("temperature")
-    rows = _readings(spark, tables).filter(F.col("unit_id").isNotNull()).select("unit_id", t.alias("t")) \
-        .filter(F.col("t").isNotNull())
-    counts = rows.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = rows.join(counts, "unit_id")
-    phis = (0.05, 0.5, 0.95)
-    small = sized.filter(F.col("n") < exact_below).groupBy("unit_id", "n") \
-        .agg(F.sort_array(F.collect_list("t")).alias("v"))
-    small = small.select("unit_id", "n", *[
-        F.element_at("v", F.greatest(F.lit(1), F.round(F.col("n") * phi).cast("int"))).alias(name)
-        for phi, name in zip(phis, ("q05", "q50", "q95"))])
-    large = sized.filter(F.col("n") >= exact_below).groupBy("unit_id", "n") \
-        .agg(F.percentile_approx("t", list(phis), accuracy).alias("q"))
-    large = large.select("unit_id", "n", F.col("q")[0].alias("q05"), F.col("q")[1].alias("q50"),
-                         F.col("q")[2].alias("q95"))
-    return small.unionByName(large)
+    steps = [i / QUANTILE_STEPS for i in range(1, QUANTILE_STEPS + 1)]
+    rows = _readings(spark, tables).select("unit_id", clean_double("temperature").alias("t")) \
+        .filter(F.col("unit_id").isNotNull() & F.col("t").isNotNull())
+    units = rows.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("t", steps, accuracy).alias("q"))
+
+    def at(phi: float) -> Column:
+        rank = F.greatest(F.lit(1), F.round(F.col("n") * phi))
+        return F.element_at("q", F.round((rank - 0.5) / F.col("n") * QUANTILE_STEPS).cast("int"))
+
+    return units.select("unit_id", "n", at(0.05).alias("q05"), at(0.5).alias("q50"), at(0.95).alias("q95"))
 
 
 def median_imputation_values(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:

@@ -33,6 +33,14 @@ def test_sensor_quantiles_within_rank_error(spark, sf001):
             assert min(vals) <= x <= max(vals)
 
 
+def test_quantiles_of_small_units_take_the_nearest_rank(spark, tmp_path):
+    rows = [(unit, float(rank)) for unit in range(1, 121) for rank in range(1, unit + 1)]
+    spark.createDataFrame(rows, "unit_id long, temperature double").write.parquet(f"{tmp_path}/readings.parquet")
+    for r in MO.sensor_quantiles_approx(spark, str(tmp_path)).collect():
+        for phi, x in ((0.05, r.q05), (0.5, r.q50), (0.95, r.q95)):
+            assert r.n == r.unit_id and abs(max(1, phi * r.n) - x) <= 0.5 + 1e-9
+
+
 def test_median_imputation_within_rank_error(spark, sf001):
     con = oracle.duck(sf001)
     got = {r.feature: r for r in MO.median_imputation_values(spark, sf001).collect()}
