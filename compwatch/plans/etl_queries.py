@@ -325,7 +325,8 @@ def readings_upsert(spark: SparkSession, tables: str, output: str | None = None)
     Source rows are typed raw rows whose unit is registered and whose time
     is known; per (unit_id, timestamp) the latest delivery wins.  Target rows
     with a source key are replaced by the source row, which keeps the
-    smallest replaced reading_id.  The merged table is written as a new
+    smallest replaced reading_id.  The winning source rows are written first,
+    so the raw table is read and typed once.  The merged table is written as a new
     version folder, so a failed run leaves the previous version in place and
     a rerun gives the same table.
     """
@@ -337,8 +338,10 @@ def readings_upsert(spark: SparkSession, tables: str, output: str | None = None)
     latest = source.groupBy("unit_id", "timestamp").agg(
         F.max(F.struct("arrived_at", "batch_id", "line_no", "pressure", "temperature",
                        "motor_current", "air_intake")).alias("s"))
-    latest = latest.select("unit_id", "timestamp", "s.pressure", "s.temperature", "s.motor_current",
-                           "s.air_intake")
+    winners = new_work_dir(spark, "upsert-source")
+    latest.select("unit_id", "timestamp", "s.pressure", "s.temperature", "s.motor_current", "s.air_intake") \
+        .write.parquet(winners)
+    latest = spark.read.parquet(winners)
     target = read_table(spark, tables, "readings")
     keys = latest.select("unit_id", "timestamp")
     kept = target.join(keys, ["unit_id", "timestamp"], "left_anti").withColumn("origin", F.lit("target"))
