@@ -349,3 +349,22 @@ def score_by_model_column(df: DataFrame, models: dict[int, TreeModel],
     out = out.withColumn("probability", sigmoid(F.col("_margin")))
     out = out.withColumn("prediction", (F.col("probability") > F.col("_cutoff")).cast("int"))
     return out.drop("_margin", "_cutoff")
+
+
+def feature_effects(df: DataFrame, models: dict[int, TreeModel], model_col: str = "model_id",
+                    feature_names: tuple[str, ...] = ("pressure", "temperature", "motor_current")) -> DataFrame:
+    """Append ``effect_<feature>``: the row's margin minus its margin if that feature alone were missing.
+
+    Effects are rounded to 6 decimals. A feature that is missing already or
+    that the model doesn't use has effect 0.
+    """
+    cols = feature_columns(df, feature_names)
+    compiled = {mid: compile_model(m, tuple(feature_names)) for mid, m in models.items()}
+    margin = routed_margin_udf(df.sparkSession.sparkContext.broadcast(compiled))
+    missing = F.lit(None).cast("double")
+    mid = F.col(model_col).cast("long")
+    margins = df.select(*df.columns, margin(mid, *cols.values()).alias("_margin"), *[
+        margin(mid, *[missing if other == name else c for other, c in cols.items()]).alias(f"_without_{name}")
+        for name in cols])
+    return margins.select(*df.columns, *[
+        (F.round(F.col("_margin") - F.col(f"_without_{name}"), 6) + 0.0).alias(f"effect_{name}") for name in cols])

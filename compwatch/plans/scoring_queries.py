@@ -346,3 +346,49 @@ p AS (
   FROM once)
 SELECT * FROM p WHERE len(problems) > 0
 """
+
+
+def alert_explanations(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each sensor value raised the score of every alerting request, and which one drove it.
+
+    Retries collapse before scoring, and only positive requests are scored
+    again with one sensor missing at a time.  ``driver`` is the sensor with the
+    largest effect above 0 (ties: the first of pressure, temperature and motor
+    current); null when no value raised the score.
+    """
+    ensure_utc(spark)
+    requests = read_table(spark, tables, "score_requests")
+    require_columns(requests, FEATURES, "score_requests")
+    once = requests.select("request_id", "unit_id", "model_id", *FEATURES).dropDuplicates(["request_id"])
+    models = requested_models(spark, tables, once)
+    alerts = S.score_by_model_column(once, models).filter(F.col("prediction") == 1)
+    effects = S.feature_effects(alerts, models)
+    largest = F.greatest(*[F.col(f"effect_{f}") for f in FEATURES])
+    driver = F.coalesce(*[F.when((largest > 0) & (F.col(f"effect_{f}") == largest), F.lit(f)) for f in FEATURES])
+    return effects.select("request_id", "unit_id", "model_id", "probability",
+                          *[f"effect_{f}" for f in FEATURES], driver.alias("driver"))
+
+
+ALERT_EXPLANATIONS_SQL = SCORED_REQUESTS_CTE.replace("* FROM score_requests)", """* FROM (
+  SELECT request_id, unit_id, model_id, requested_at, without,
+         CASE WHEN without <> 'pressure' THEN pressure END AS pressure,
+         CASE WHEN without <> 'temperature' THEN temperature END AS temperature,
+         CASE WHEN without <> 'motor_current' THEN motor_current END AS motor_current
+  FROM (SELECT DISTINCT ON (request_id) * FROM score_requests),
+       (VALUES ('none'), ('pressure'), ('temperature'), ('motor_current')) v(without)))""") + """
+, m AS (SELECT q.request_id, q.unit_id, q.model_id, q.without, m.threshold,
+               m.base_margin + COALESCE(s.leaves, 0) AS margin
+        FROM req q JOIN models m ON m.model_id = q.model_id LEFT JOIN sums s ON s.rid = q.rid),
+e AS (SELECT a.request_id, a.unit_id, a.model_id, 1 / (1 + exp(-a.margin)) AS probability,
+             round(a.margin - p.margin, 6) AS effect_pressure, round(a.margin - t.margin, 6) AS effect_temperature,
+             round(a.margin - c.margin, 6) AS effect_motor_current
+      FROM m a JOIN m p ON p.request_id IS NOT DISTINCT FROM a.request_id AND p.without = 'pressure'
+               JOIN m t ON t.request_id IS NOT DISTINCT FROM a.request_id AND t.without = 'temperature'
+               JOIN m c ON c.request_id IS NOT DISTINCT FROM a.request_id AND c.without = 'motor_current'
+      WHERE a.without = 'none' AND 1 / (1 + exp(-a.margin)) > a.threshold),
+g AS (SELECT *, greatest(effect_pressure, effect_temperature, effect_motor_current) AS top FROM e)
+SELECT request_id, unit_id, model_id, probability, effect_pressure, effect_temperature, effect_motor_current,
+       CASE WHEN top <= 0 THEN NULL WHEN effect_pressure = top THEN 'pressure'
+            WHEN effect_temperature = top THEN 'temperature' ELSE 'motor_current' END AS driver
+FROM g
+"""

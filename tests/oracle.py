@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("raw_readings", "readings", "score_requests", "alert_lines", "landed_files",
-          "models", "model_nodes", "units")
+          "models", "model_nodes", "units", "request_outcomes")
 
 
 def data_dir(scale: str) -> str:
