@@ -8,9 +8,6 @@ Spark; nothing is computed on the driver.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,37 +154,29 @@ def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, values_per_bucket: int = 1_000_000, max_buckets: int = 100_000) -> DataFrame:
+def roc_auc(scored: DataFrame, values_per_bucket: int = 1_000_000) -> DataFrame:
     """Exact area under the ROC curve (ties count one half).
 
     AUC = sum over positives of (negatives scored lower + half the negatives
     scored equal) / (positives x negatives).  Rows are first reduced to one
     row per distinct probability with positive and negative counts.  The
     negatives below each value are a running total over the sorted values,
-    computed without a single-partition window: the values are cut into
-    buckets at approximate quantiles (a bounded list), each bucket's total is
-    a small aggregate whose running offsets are broadcast, and the running
+    computed without a single-partition window: the values are
+    range-partitioned into buckets, each bucket's total is a small aggregate
+    whose running offsets (one row per bucket) are broadcast, and the running
     total inside a bucket is a window partitioned by bucket.
     """
     per_value = scored.groupBy(F.col("probability").alias("p")).agg(
         F.count(F.when(F.col("label") == 1, 1)).cast("long").alias("pos"),
         F.count(F.when(F.col("label") == 0, 1)).cast("long").alias("neg"),
     )
-    # Used three times (size, cut points, sums): written once to the shared
-    # checkpoint folder instead of re-scoring the rows for each use.
-    ensure_checkpoint_dir(per_value.sparkSession)
+    # Written once to the shared checkpoint folder instead of re-scoring the
+    # rows to count them, to sample the range bounds and to partition.
+    spark = per_value.sparkSession
+    ensure_checkpoint_dir(spark)
     per_value = per_value.checkpoint()
-    distinct = per_value.count()
-    buckets = max(1, min(max_buckets, math.ceil(distinct / values_per_bucket)))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(per_value.approxQuantile("p", probs, 1.0 / (4 * buckets))))
-        splits = [float("-inf")] + [b for b in bounds if math.isfinite(b)] + [float("inf")]
-        splits = sorted(set(splits))
-        per_value = Bucketizer(splits=splits, inputCol="p", outputCol="bucket",
-                               handleInvalid="keep").transform(per_value)
-    else:
-        per_value = per_value.withColumn("bucket", F.lit(0.0))
+    buckets = max(spark.sparkContext.defaultParallelism, -(-per_value.count() // values_per_bucket))
+    per_value = per_value.repartitionByRange(buckets, "p").withColumn("bucket", F.spark_partition_id()).checkpoint()
     totals = per_value.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
     offsets = totals.select(
         "bucket",
