@@ -2,9 +2,10 @@
 
 Digits and letters are replaced by a keyed permutation of all strings of their length,
 so different values stay different, equal values stay equal across all documents, and
-punctuation, case and script remain. Names after a title get names of the same gender
-and script; these come from a hash, so a pass over all documents checks that no two
-names share a surrogate, and takes the next key if some do.
+punctuation, case and script remain. Each word of a name after a title stands for a
+number; a keyed permutation of the numbers of about that size gives another one, which is
+spelled in syllables. So no two names share a surrogate, however many there are. Given
+names have an ending that tells the gender.
 """
 
 from __future__ import annotations
@@ -27,18 +28,25 @@ NUMBER = re.compile(
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Г-н", "Г-жа")
 NAME = re.compile(rf"\b({'|'.join(TITLES)})\.? ([^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+)?)")
 FEMALE = {"Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Г-жа"}
-#: Given names by script and gender.
-GIVEN = {
-    ("latin", True): ["Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sara"],
-    ("latin", False): ["Adam", "Bruno", "David", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Simon", "Victor"],
-    ("cyrillic", True): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
-    ("cyrillic", False): ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
-}
-#: Parts of surnames by script.
-PARTS = {
-    "latin": ["ba", "den", "fel", "gor", "hal", "kin", "lo", "mar", "nes", "pol", "ran", "sel", "tor", "ul", "ver", "win"],
-    "cyrillic": ["ба", "вол", "гор", "дан", "жу", "зор", "кал", "лес", "мир", "нов", "пет", "род", "сол", "тур", "фед", "яр"],
+#: Syllables that surrogate names consist of, equally many in each script.
+SYLLABLES = {
+    "latin": [c + v for c in "bcdfghjklmnprstvwxz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгджзклмнпрстфхцчш" for v in "аеиоу"],
 }
+#: Endings of given names by script and gender.
+GIVEN_ENDINGS = {("latin", True): "lina", ("latin", False): "bert", ("cyrillic", True): "лина", ("cyrillic", False): "слав"}
+
+
+def _small_letters(first: int, last: int) -> str:
+    return "".join(c for c in map(chr, range(first, last + 1)) if c.islower())
+
+
+#: Letters that a name may consist of, the script of its surrogate, and a last letter that tells these cases apart.
+ALPHABETS = [
+    (_small_letters(0x61, 0x7A), "latin", ""), (_small_letters(0x430, 0x451), "cyrillic", ""),
+    (_small_letters(0x61, 0x17F), "latin", "n"), (_small_letters(0x430, 0x4FF), "cyrillic", "н"),
+]
+OTHER_LETTERS = ("latin", "s")
 ROUNDS = 8
 
 
@@ -81,6 +89,30 @@ def _luhn(digits: list[int]) -> bool:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def _spelled_word(word: str, key: bytes, female: bool | None) -> str:
+    """Surrogate of one word of a name; of a given name if the gender is told."""
+    small, number = word.lower(), 0
+    for letters, script, last in ALPHABETS:
+        if all(c in letters for c in small):
+            places, base = [letters.index(c) for c in small], len(letters)
+            break
+    else:
+        (script, last), places, base = OTHER_LETTERS, [ord(c) for c in small], 0x110000
+    for place in places:
+        number = number * base + place + 1
+    syllables, digits = SYLLABLES[script], []
+    while number:
+        number, digit = divmod(number, len(syllables))
+        digits.append(digit)
+    new = "".join(syllables[digit] for digit in _permuted(digits, len(syllables), key, "name")) + last
+    new += "" if female is None else GIVEN_ENDINGS[script, female]
+    return new.upper() if word.isupper() else new.title()
+
+
+def _spelled(name: str, key: bytes, female: bool | None = None) -> str:
+    return "-".join(_spelled_word(word, key, female) for word in name.split("-")) if name else ""
+
+
 def surrogate(kind: str, text: str, key: bytes, female: bool = False) -> str:
     """Replacement of an entity; the same for every mention written alike."""
     if kind == "email":
@@ -102,14 +134,8 @@ def surrogate(kind: str, text: str, key: bytes, female: bool = False) -> str:
         country = re.match(r"\+\d{1,3}(?=[ .-])", text)
         kept = country.end() if country else 0
         return text[:kept] + _same_format(text[kept:], key, "phone")
-    script = "cyrillic" if any("Ѐ" <= c <= "ӿ" for c in text) else "latin"
-    number = int.from_bytes(hmac.digest(key, f"{female}/{text}".encode(), "sha256"), "big")
-    surname = ""
-    for _ in range(6):
-        number, part = divmod(number, 16)
-        surname += PARTS[script][part]
-    given = GIVEN[script, female]
-    return f"{given[number % len(given)]} {surname.title()}" if " " in text else surname.title()
+    given, space, family = text.rpartition(" ")
+    return _spelled(given, key, female) + space + _spelled(family, key)
 
 
 def names(text: str) -> Iterator[tuple[int, int, str, bool]]:
@@ -142,24 +168,6 @@ def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
     return "".join([*parts, text[at:]]), kinds
 
 
-def _derived(secret: str, attempt: int) -> bytes:
-    return hashlib.sha256(f"{attempt}/{secret}".encode()).digest()
-
-
-def _names_collide(rows: DataFrame, key: bytes) -> bool:
-    """Whether two different names have the same surrogate under a key."""
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = {(text[start:end], surrogate(kind, text[start:end], key, female))
-                     for text in batch["text"] for start, end, kind, female in names(text)}
-            yield pd.DataFrame(sorted(found), columns=["original", "surrogate"])
-
-    titled = rows.select("text").where(F.exists(F.array(*map(F.lit, TITLES)), lambda title: F.contains("text", title)))
-    pairs = titled.mapInPandas(pairs, "original string, surrogate string").distinct()
-    return not pairs.groupBy("surrogate").count().where("count > 1").isEmpty()
-
-
 def replace_personal_data(documents: DataFrame, secret: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace e-mail and network addresses, card and phone numbers and titled names in every text.
 
@@ -169,10 +177,7 @@ def replace_personal_data(documents: DataFrame, secret: str, id_col: str = "doc_
     columns are read.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    attempt = 0
-    while _names_collide(rows, _derived(secret, attempt)):
-        attempt += 1
-    key = _derived(secret, attempt)
+    key = hashlib.sha256(f"0/{secret}".encode()).digest()
 
     def replace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
