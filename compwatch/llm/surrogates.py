@@ -5,7 +5,8 @@ so different values stay different, equal values stay equal across all documents
 punctuation, case and script remain. Each word of a name after a title stands for a
 number; a keyed permutation of the numbers of about that size gives another one, which is
 spelled in syllables. So no two names share a surrogate, however many there are. Given
-names have an ending that tells the gender.
+names have an ending that tells the gender. Other mentions of a titled name in the same
+text, in whole or in part and with or without a title, are replaced alike.
 """
 
 from __future__ import annotations
@@ -13,12 +14,18 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+def _small_letters(first: int, last: int) -> str:
+    return "".join(c for c in map(chr, range(first, last + 1)) if c.islower())
+
+
 EMAIL = re.compile(r"(?<![\w.%+-])[\w%+-]+(?:\.[\w%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", re.A)
 NUMBER = re.compile(
     r"(?<![\w+])(?<!\d\.)(?=[+(\d])(?:"
@@ -26,7 +33,9 @@ NUMBER = re.compile(
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
     r"|(?P<phone>(?:\+?\d{1,3}[ .-])?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}|\+\d{8,15})(?!\w))", re.A)
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Г-н", "Г-жа")
-NAME = re.compile(rf"\b({'|'.join(TITLES)})\.? ([^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+)?)")
+#: A word that doesn't begin with a small letter.
+WORD = re.compile(rf"[^\W\d_{_small_letters(0x61, 0x52F)}][^\W\d_]+")
+NAME = re.compile(rf"\b({'|'.join(TITLES)})\.? ({WORD.pattern}(?:-{WORD.pattern})*(?: {WORD.pattern}(?:-{WORD.pattern})*)?)")
 FEMALE = {"Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Г-жа"}
 #: Syllables that surrogate names consist of, equally many in each script.
 SYLLABLES = {
@@ -35,12 +44,6 @@ SYLLABLES = {
 }
 #: Endings of given names by script and gender.
 GIVEN_ENDINGS = {("latin", True): "lina", ("latin", False): "bert", ("cyrillic", True): "лина", ("cyrillic", False): "слав"}
-
-
-def _small_letters(first: int, last: int) -> str:
-    return "".join(c for c in map(chr, range(first, last + 1)) if c.islower())
-
-
 #: Letters that a name may consist of, the script of its surrogate, and a last letter that tells these cases apart.
 ALPHABETS = [
     (_small_letters(0x61, 0x7A), "latin", ""), (_small_letters(0x430, 0x451), "cyrillic", ""),
@@ -134,6 +137,8 @@ def surrogate(kind: str, text: str, key: bytes, female: bool = False) -> str:
         country = re.match(r"\+\d{1,3}(?=[ .-])", text)
         kept = country.end() if country else 0
         return text[:kept] + _same_format(text[kept:], key, "phone")
+    if kind == "given":
+        return _spelled(text, key, female)
     given, space, family = text.rpartition(" ")
     return _spelled(given, key, female) + space + _spelled(family, key)
 
@@ -145,9 +150,43 @@ def names(text: str) -> Iterator[tuple[int, int, str, bool]]:
             yield *match.span(2), "name", match[1] in FEMALE
 
 
+def mentions(text: str, titled: list[tuple[int, int, str, bool]]) -> list[tuple[int, int, str, bool]]:
+    """Where the words of titled names stand in a text: a given name, a surname, or one after the other.
+
+    A word that is both counts as a given name only before a surname. Capitals throughout are the same name.
+    """
+    given, family = {}, set()
+    for start, end, _, female in titled:
+        first, _, last = text[start:end].rpartition(" ")
+        for word in WORD.findall(first):
+            given.setdefault(word.lower(), female)
+        family.update(word.lower() for word in WORD.findall(last))
+    found = []
+    for match in WORD.finditer(text):
+        word, (start, end) = match[0].lower(), match.span()
+        if word not in given and word not in family or start and text[start - 1].isalnum():
+            continue
+        if found:
+            first, last, kind, female = found[-1]
+            before, between = text[first:last].lower(), text[last:start]
+            if between == "-" and word in (given if kind == "given" else family):
+                found[-1] = first, end, kind, female
+                continue
+            if between == " " and word in family and all(part in given for part in before.split("-")):
+                found[-1] = first, end, "name", given[before.split("-")[0]]
+                continue
+        found.append((start, end, "name", False) if word in family else (start, end, "given", given[word]))
+    return found
+
+
 def entities(text: str) -> list[tuple[int, int, str, bool]]:
-    """All entities in order of their place; of overlapping ones, the first."""
-    found = [(*match.span(), match.lastgroup, False) for match in NUMBER.finditer(text)] + list(names(text))
+    """All entities in order of their place; of overlapping ones, the first.
+
+    Once a name stands after a title, its other mentions in the text are entities
+    too, where no other entity is.
+    """
+    titled = list(names(text))
+    found = [(*match.span(), match.lastgroup, False) for match in NUMBER.finditer(text)] + titled
     if "@" in text:
         found += [(*match.span(), "email", False) for match in EMAIL.finditer(text)]
     kept, at = [], 0
@@ -155,7 +194,14 @@ def entities(text: str) -> list[tuple[int, int, str, bool]]:
         if entity[0] >= at:
             kept.append(entity)
             at = entity[1]
-    return kept
+    if not titled:
+        return kept
+    starts, more = [start for start, *_ in kept], []
+    for entity in mentions(text, titled):
+        before = bisect_left(starts, entity[1])
+        if not before or kept[before - 1][1] <= entity[0]:
+            more.append(entity)
+    return sorted(kept + more)
 
 
 def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
@@ -163,13 +209,14 @@ def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
     parts, kinds, at = [], [], 0
     for start, end, kind, female in entities(text):
         parts += [text[at:start], surrogate(kind, text[start:end], key, female)]
-        kinds.append(kind)
+        kinds.append("name" if kind == "given" else kind)
         at = end
     return "".join([*parts, text[at:]]), kinds
 
 
 def replace_personal_data(documents: DataFrame, secret: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace e-mail and network addresses, card and phone numbers and titled names in every text.
+    """Replace e-mail and network addresses, card and phone numbers and titled names in every text,
+    the latter wherever the text mentions them.
 
     Returns ``doc_id``, ``text`` with surrogates, ``n_entities`` and ``kinds`` (of the
     entities, in order). The same ``secret`` gives the same surrogates. A null text stays null with no
