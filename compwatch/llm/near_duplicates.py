@@ -9,7 +9,9 @@ form components.
 Only one document of each distinct set takes part. Candidates meet in clusters;
 a cluster is searched as a growing tree, so a group of thousands of near copies
 yields as many links as members, not all their pairs. Clusters too large for one
-task are dealt out in blocks (see ``_between_blocks``).
+task are dealt out in blocks. Each block is searched on its own, with a few members
+of the cluster in all of its blocks; these join the bulk of a dense group. Then the
+members outside their cluster's largest component, few in such a group, visit every block.
 """
 
 from __future__ import annotations
@@ -120,11 +122,25 @@ def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple
     return found
 
 
+def joining_links(sets: list[np.ndarray], labels: np.ndarray, visits: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links between visitors and the other sets that join groups of different labels, one for each joining."""
+    every, rows, found = _Sets(sets), np.flatnonzero(~visits), []
+    labels = np.unique(labels, return_inverse=True)[1]
+    flat = np.concatenate([every.row(i) for i in rows]) if len(rows) else None
+    for i in np.flatnonzero(visits):
+        if (labels[rows] != labels[i]).any():
+            for j in rows[every.linked(i, rows, flat, percent)]:
+                if labels[j] != labels[i]:
+                    found.append((i, j))
+                    labels[labels == labels[j]] = labels[i]
+    return found
+
+
 def _links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Confirmed links within each (cluster, block) of ``members``.
+    """Confirmed links within each (cluster, block, visitors) of ``members``.
 
-    Where some members are visitors, these are compared with the others, which
-    have been compared with one another before.
+    Where some members are visitors, only these are compared with the others, and
+    only links between different labels are given.
     """
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
@@ -132,37 +148,35 @@ def _links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int
         group = group.sort_values("id")
         sets = [shingle_set(hashes.of(text.lower().split()), shingle_words) for text in group["text"]]
         ids, visits = group["id"].to_numpy(), group["visits"].to_numpy()
-        if visits.any():
-            every, rows = _Sets(sets), np.flatnonzero(~visits)
-            flat = np.concatenate([every.row(i) for i in rows]) if len(rows) else None
-            found = [(i, j) for i in np.flatnonzero(visits) if len(rows) for j in rows[every.linked(i, rows, flat, percent)]]
-        else:
-            found = spanning_links(sets, percent)
+        found = joining_links(sets, group["label"].to_numpy(), visits, percent) if visits.any() else spanning_links(sets, percent)
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    return docs.join(members, "id").groupBy("cluster", "block").applyInPandas(search, "a long, b long")
+    return docs.join(members, "id").groupBy("cluster", "block", "visitors").applyInPandas(search, "a long, b long")
 
 
-def _between_blocks(docs: DataFrame, members: DataFrame, links: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links between blocks of clusters that one task can't hold.
+def visiting_members(own: DataFrame, links: DataFrame, block_shingles: int) -> DataFrame:
+    """Who meets whom between the blocks of large clusters.
 
-    Each block has been searched on its own, with a few members of the cluster
-    in all of its blocks; these join the bulk of a dense group. Only the members
-    outside their cluster's largest component, few in such a group, then visit
-    every block.
+    ``own`` has each member once, in its own block. The members outside their
+    cluster's largest component are dealt out in blocks of visitors, half as large
+    as the others; each of these meets each block of the cluster on its own.
     """
-    own = members.where("home")
     labels = connected_components(links)
     labelled = own.join(labels, own["id"] == labels["node"], "left").select(
-        "id", "cluster", "blocks", F.coalesce("component", "id").alias("label")).checkpoint()
+        "id", "cluster", "block", "blocks", "n_shingles", F.coalesce("component", "id").alias("label")).checkpoint()
     sizes = labelled.groupBy("cluster", "label").count()
     core = sizes.groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("core"))
-    visitors = labelled.join(core, "cluster").where("label <> core").select(
-        "id", "cluster", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"))
-    residents = own.join(visitors.select("cluster").distinct(), "cluster", "left_semi").select(
-        "id", "cluster", "block", F.lit(False).alias("visits"))
-    return _links(docs, residents.union(visitors), shingle_words, percent)
+    outside = labelled.join(core, "cluster").where("label <> core")
+    parties = outside.groupBy("cluster").agg(
+        F.ceil(2 * F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("parties"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    visitors = outside.join(parties, "cluster").select(
+        "id", "cluster", every("blocks").alias("block"), F.pmod(F.xxhash64("id", F.lit(2)), F.col("parties")).cast("int").alias("visitors"),
+        "label", F.lit(True).alias("visits"))
+    residents = labelled.join(parties, "cluster").select(
+        "id", "cluster", "block", every("parties").alias("visitors"), "label", F.lit(False).alias("visits"))
+    return residents.union(visitors.select(residents.columns))
 
 
 def near_duplicate_components(
@@ -192,19 +206,20 @@ def near_duplicate_components(
         F.col("id").alias("a"), F.col("hub").alias("b")))
     hubs = clusters.select(F.col("component").alias("node"), "component").distinct()
     clusters = clusters.union(hubs).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    weights = clusters.join(reps.select("id", "n_shingles"), "id").groupBy("cluster").agg(
+    clusters = clusters.join(reps.select("id", "n_shingles"), "id")
+    weights = clusters.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     seed = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(64) * F.col("blocks")) == 0
     members = clusters.join(weights, "cluster").select(
-        "id", "cluster", "blocks", own.alias("own"), F.explode(F.when(
+        "id", "cluster", "blocks", "n_shingles", own.alias("own"), F.explode(F.when(
             seed & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))).alias("block"))
-    members = members.select("id", "cluster", "block", "blocks", (F.col("own") == F.col("block")).alias("home"),
-                             F.lit(False).alias("visits")).checkpoint()
-    links = _links(docs, members.select("id", "cluster", "block", "visits"), shingle_words, percent).checkpoint()
+    members = members.withColumn("home", F.col("own") == F.col("block")).checkpoint()
+    links = _links(docs, members.select("id", "cluster", "block", F.lit(0).alias("visitors"), F.col("id").alias("label"),
+                                        F.lit(False).alias("visits")), shingle_words, percent).checkpoint()
     split = members.where("blocks > 1")
     if not split.isEmpty():
-        links = links.union(_between_blocks(docs, split, links, shingle_words, percent))
+        links = links.union(_links(docs, visiting_members(split.where("home"), links, block_shingles), shingle_words, percent))
     components = connected_components(links)
     labels = classes.join(components, classes["rep"] == components["node"], "left").select(
         F.col("digest").alias("of"), F.coalesce("component", "rep").alias("component"))

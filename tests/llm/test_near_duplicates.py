@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from compwatch.llm.components import connected_components
-from compwatch.llm.near_duplicates import near_duplicate_components
+from compwatch.llm.near_duplicates import joining_links, near_duplicate_components, visiting_members
 
 
 def brute_force(rows, size):
@@ -45,6 +46,27 @@ def test_components_match_comparing_all_pairs(make_docs, copies, size, block):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_visitors_come_in_bounded_blocks(spark):
+    # A cluster of 4000 documents of 10 shingles, of which only two are linked so far.
+    own = spark.range(4000).selectExpr("id", "0L as cluster", "cast(id % 10 as int) as block", "10 as blocks", "10L as n_shingles")
+    met = visiting_members(own, spark.createDataFrame([(0, 10)], "a long, b long"), 4000).collect()
+    groups, pairs = {}, set()
+    for row in met:
+        groups.setdefault((row.block, row.visitors), ([], []))[row.visits].append(row.id)
+    assert max(10 * (len(here) + len(come)) for here, come in groups.values()) <= 2 * 4000
+    for here, come in groups.values():
+        pairs.update((a, b) for a in come if a < 50 for b in here)
+    assert len(pairs) == 48 * 4000
+
+
+def test_one_link_joins_two_groups():
+    same = np.arange(100, dtype=np.uint64)
+    sets = [same] * 30 + [same + np.uint64(500)] * 5
+    labels, visits = np.array([1] * 10 + [2] * 20 + [3] * 5), np.arange(35) % 2 == 0
+    links = joining_links(sets, labels, visits)
+    assert len(links) == 1 and {labels[i] for i in links[0]} == {1, 2}
+
+
 def test_odd_documents(odd_docs, make_docs):
     found = near_duplicate_components(odd_docs).collect()
     assert len(found) == odd_docs.count()
