@@ -35,7 +35,6 @@ SAMPLE_DOCUMENTS = 20_000
 SAMPLE_FINDINGS = 4_000
 #: Share of the held-back secrets that the threshold must let through.
 RECALL = 0.97
-LEAST_PROBABILITY = 0.9
 MASK = "[secret]"
 
 _GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "abcdefABCDEF", "aeiouAEIOU", "+/_-", "=:", "\"'`", string.whitespace)
@@ -87,7 +86,7 @@ class SecretModel:
     biases: np.ndarray
     output: np.ndarray
     scale: tuple[float, float] = (1.0, 0.0)
-    threshold: float = LEAST_PROBABILITY
+    threshold: float = 0.5
 
     def _hidden(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         views = np.lib.stride_tricks.sliding_window_view(inputs, WIDTH, axis=1)
@@ -131,7 +130,7 @@ class SecretModel:
             error = 1 / (1 + np.exp(-np.clip(a * margins + b, -30, 30))) - labels
             a, b = max(0.05, a - 0.05 * float((error * margins).mean())), b - 0.05 * float(error.mean())
         self.scale = a, b
-        self.threshold = max(LEAST_PROBABILITY, float(np.quantile(self.probabilities(texts)[labels == 1], 1 - RECALL)))
+        self.threshold = float(np.quantile(self.probabilities(texts)[labels == 1], 1 - RECALL, method="lower"))
 
 
 def _made_up(random: np.random.Generator, contexts: list[str], count: int) -> tuple[list[str], list[int]]:
