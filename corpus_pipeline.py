@@ -20,10 +20,16 @@ from compwatch.session import ensure_checkpoint_dir, new_work_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language, and give the others their language where it is missing."""
+    """Drop documents without a letter, and give the others their language where it is missing.
+
+    Without a single labelled document there is nothing to learn from, and the language stays null.
+    """
     labelled = docs.where("lang is not null and text is not null").select(
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), "lang")
-    found = identify_languages(docs, train_languages(labelled)).where(F.col("lang_pred") != UNDETERMINED)
+    model = train_languages(labelled)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
