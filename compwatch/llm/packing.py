@@ -19,6 +19,8 @@ OPEN_BINS = 2048
 #: Documents that one task packs, on average.
 TASK_DOCUMENTS = 200_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Marks that are one token wherever they stand in a text; the file of ranks leaves them out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How the vocabulary cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,7 +29,7 @@ def load_vocabulary(folder: str) -> tiktoken.Encoding:
     """The byte-level vocabulary in ``folder``, from its file of ranks."""
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(part): int(rank) for part, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 class OpenBins:
@@ -77,7 +79,7 @@ def document_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_to
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                ids = np.append(tokens.encode_to_numpy(text or "", disallowed_special=()), end_token).astype("<u4")
+                ids = np.append(tokens.encode_to_numpy(text or "", allowed_special="all"), end_token).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
@@ -93,8 +95,8 @@ def pack_documents(
 
     ``vocabulary`` is the folder of the byte-level vocabulary, which every executor
     can read; by default the one that ``TOKENIZER_DIR`` names. A document is its
-    text's ids and ``end_token``; names of special tokens in a text are plain text. Only documents longer than a sequence are
-    cut, into full pieces but for the first.
+    text's ids and ``end_token``; ``<|endoftext|>`` in a text is a single id. Only
+    documents longer than a sequence are cut, into full pieces but for the first.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the
     document's ids before it), ``length``, ``ids_crc32``, ``sequence_id`` and

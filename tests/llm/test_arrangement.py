@@ -55,7 +55,6 @@ def test_odd_documents_in_mix(odd_docs, make_docs):
 
 def check_packing(docs, rows, capacity):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {doc_id: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4") for doc_id, text in docs}
     places = defaultdict(list)
     for row in rows:
@@ -76,17 +75,18 @@ def test_packing_round_trip(make_docs, corpus, odd_docs):
     assert check_packing(docs, pack_documents(corpus, capacity=256).collect(), 256) < 1.05
     unique = odd_docs.dropDuplicates(["doc_id"])
     check_packing(unique.select("doc_id", "text").collect(), pack_documents(unique).collect(), 1024)
+    marked = [(1, "one text<|endoftext|>another " * 300), (2, "<|endoftext|>")]
+    check_packing(marked, pack_documents(make_docs(marked)).collect(), 1024)
     assert pack_documents(make_docs([])).count() == 0
 
 
 def test_vocabulary_gives_the_same_ids():
     folder, chance = os.environ["TOKENIZER_DIR"], np.random.default_rng(1)
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     vocabulary = load_vocabulary(folder)
-    texts = ["".join(chance.choice(list(" \n\ta'sé1.語<|>"), 40)) for _ in range(500)] + ["<|endoftext|> it's"]
+    texts = ["".join(chance.choice(list(" \n\ta'sé1.語<|>"), 40)) for _ in range(500)] + ["<|endoftext|> it's", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n"]
     for text in texts:
-        assert tokenizer.encode(text, add_special_tokens=False).ids == vocabulary.encode_ordinary(text)
+        assert tokenizer.encode(text, add_special_tokens=False).ids == vocabulary.encode(text, allowed_special="all")
 
 
 def test_fullest_bin_closes_first():
