@@ -36,12 +36,19 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its runs of five words.
 
-    Rows that repeat an id are one document, and so are rows without an id and with the same text.
+    Rows with the same id and text are one document, and so are rows without an id and with the same text.
     """
-    dropped = near_duplicate_components(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    left = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
-    same = F.when(F.col("doc_id").isNull(), F.sha2(F.col("text").cast("binary"), 256))
-    return left.withColumn("_same", same).dropDuplicates(["doc_id", "_same"]).select(docs.columns)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    rows = docs.withColumn("_text", digest).withColumn("_id", F.col("doc_id"))
+    keys = rows.where("doc_id is not null").select("doc_id", "_text")
+    if not keys.groupBy("doc_id").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).where("a <> b").isEmpty():
+        # Different texts share an id: number them anew, in the order of their ids.
+        numbers = keys.distinct().orderBy("doc_id", "_text").withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+        rows = rows.drop("_id").join(numbers, ["doc_id", "_text"], "left").checkpoint()
+    dropped = near_duplicate_components(rows, id_col="_id").where("not kept").select(F.col("doc_id").alias("_dropped"))
+    left = rows.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
+    same = F.when(F.col("_id").isNull(), F.col("_text"))
+    return left.withColumn("_same", same).dropDuplicates(["_id", "_same"]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

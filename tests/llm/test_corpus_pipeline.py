@@ -1,6 +1,13 @@
-from corpus_pipeline import with_language
+from corpus_pipeline import with_language, without_near_duplicates
 
 
 def test_documents_stay_when_no_language_is_known(spark, make_docs):
     docs = make_docs([(1, "some text"), (2, "это текст"), (3, "123 ###"), (4, None), (5, "")])
     assert {(row.doc_id, row.lang) for row in with_language(spark, docs, "").collect()} == {(1, None), (2, None)}
+
+
+def test_only_the_duplicate_text_of_a_shared_id_goes(spark, make_docs):
+    first, second, third = (" ".join(f"{word}{i}" for i in range(50)) for word in "abc")
+    docs = make_docs([(1, first), (2, first + " end"), (2, second), (3, third), (3, second + " end"), (3, third), (None, third), (None, "x"), (None, "x")])
+    left = sorted((row.doc_id or 0, row.text) for row in without_near_duplicates(spark, docs, "").collect())
+    assert left == [(0, third), (0, "x"), (1, first), (2, second), (3, third)]
