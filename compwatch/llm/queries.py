@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from compwatch.llm.byte_bpe import token_decoder, token_encoder
 from compwatch.llm.fingerprints import edit_comparison
 from compwatch.llm.language import identify_languages, train_languages
 from compwatch.llm.mixing import mix_sources
 from compwatch.llm.near_duplicates import near_duplicate_components
 from compwatch.llm.packing import pack_documents
+from compwatch.llm.phrases import collocations, frequent_phrases
 from compwatch.llm.quality_classifier import grade_documents, train_grades
 from compwatch.llm.repetition import repetition_report
 from compwatch.llm.secret_scan import find_secrets, train_secret_model
@@ -92,3 +96,19 @@ def private_documents(spark: SparkSession, tables: str) -> DataFrame:
     """
     secret = spark.conf.get("spark.compwatch.surrogate.secret", "compwatch")
     return replace_personal_data(_documents(spark, tables), secret)
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations(frequent_phrases(_documents(spark, tables)))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and digest of every document's tokens, and a digest of the text that they decode to.
+
+    The vocabulary is that for many languages in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = _documents(spark, tables).select("doc_id", token_encoder(path)(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(token_decoder(path)(F.col("ids")), 256).alias("decoded_sha256"))
