@@ -19,7 +19,7 @@ LEAST_COUNT = 3
 #: How many times more frequent a word must be to be another's form.
 FORM_FACTOR = 2
 #: Words compared in one sorted list; longer lists are cut.
-LIST_WORDS = 2000
+LIST_WORDS = 500
 TASK_WORDS = 20_000
 
 
@@ -43,50 +43,63 @@ def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
-def common_prefix(a: str, b: str) -> int:
-    """Number of leading letters that two words share."""
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+def _shared(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of leading letters that words ``a`` and ``b`` share, pair by pair."""
+    found, left = np.zeros(len(a), np.int64), np.arange(len(a))
+    most = np.minimum(lengths[a], lengths[b])
+    while len(left):
+        left = left[found[left] < most[left]]
+        left = left[letters[starts[a[left]] + found[left]] == letters[starts[b[left]] + found[left]]]
+        found[left] += 1
+    return found
 
 
-def one_edit_pairs(words: list[str], length: int) -> Iterator[tuple[int, int]]:
-    """Pairs of a word of ``length`` letters and a word exactly one edit away, which isn't shorter.
+def one_edit_pairs(words: list[str], groups: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs of words of the same group that are exactly one edit apart.
 
-    ``words`` are sorted and have ``length`` or ``length + 1`` letters. Yields the indices of both;
-    two words of ``length`` come in both orders.
+    ``words`` is sorted by group and word, and words of one group have the group's length, given in
+    ``lengths``, or one letter more. Returns the indices of both words, the longer one second, and how
+    many leading letters they share. Two words of the group's length come in both orders.
 
-    The list is scanned once for all words of ``length`` together. Each letter of the scanned word
-    adds a row of their edit matrices, of which only the three cells around the diagonal can
-    hold one edit or less. The next word goes on from the row where its common prefix with the last one ends.
-    Rows keep only the words that are still within one edit; once there are none, all words
-    with that prefix are skipped.
+    Every word of the group's length is matched with the whole sorted list of its group. A letter
+    more of the list adds a row to their edit matrix, of which only the three cells around the
+    diagonal can hold one edit or less. Words of the list with a common prefix share its rows, and a
+    prefix that is more than one edit away ends the match for all words that begin with it. All
+    lists advance together, letter by letter.
     """
-    asked = np.array([i for i, word in enumerate(words) if len(word) == length], np.int64)
-    letters = np.zeros((len(asked), length + 4), np.uint32)
-    if length and len(asked):
-        letters[:, 2 : length + 2] = np.frombuffer("".join(words[i] for i in asked).encode("utf-32-le"), "<u4").reshape(-1, length)
-    far = np.full(len(asked), 9, np.int8)
-    # Row d: the words within reach, and their edits at d - 1, d and d + 1 letters.
-    rows = [(np.arange(len(asked)), far, far * 0, far * 0 + 1)]
-    last = ""
-    for i, word in enumerate(words):
-        shared, last = common_prefix(word, last), word
-        if shared >= len(rows):
-            continue
-        del rows[shared + 1 :]
-        for depth in range(shared + 1, len(word) + 1):
-            live, low, middle, high = rows[-1]
-            letter = ord(word[depth - 1])
-            differs = letters[live, depth : depth + 3] != letter
-            first = np.minimum(low + differs[:, 0], middle + 1)
-            second = np.minimum(np.minimum(middle + differs[:, 1], high + 1), first + 1)
-            third = np.minimum(high + differs[:, 2], second + 1)
-            near = np.minimum(np.minimum(first, second), third) <= 1
-            if not near.any():
-                break
-            rows.append((live[near], first[near], second[near], third[near]))
-        else:
-            live, low, middle, _ = rows[-1]
-            yield from ((j, i) for j in asked[live[(middle if len(word) == length else low) == 1]].tolist())
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.frombuffer(("\0" + "".join(words) + "\0\0").encode("utf-32-le"), "<u4")
+    start = np.cumsum(size) - size + 1
+    first = np.concatenate(([True], groups[1:] != groups[:-1]))
+    inner = np.flatnonzero(~first)
+    common = np.full(len(words), -1, np.int64)  # with the word before; -1: first of its group
+    common[inner] = _shared(letters, start, size, inner - 1, inner)
+    # Prefixes are named by the first word that has them. At first each list is one empty prefix.
+    nodes = np.flatnonzero(first)
+    asked = np.flatnonzero((size == lengths) & (np.diff(np.append(nodes, len(words)))[np.cumsum(first) - 1] > 1))
+    at = nodes[np.cumsum(first) - 1][asked]
+    low, middle, high = np.full(len(asked), 9, np.int8), np.zeros(len(asked), np.int8), np.ones(len(asked), np.int8)
+    found, listed, depth = [], np.arange(len(words)), 0
+    while len(asked):
+        depth += 1
+        listed = listed[size[listed] >= depth]
+        longer = listed[common[listed] < depth]
+        from_, to = np.searchsorted(longer, at), np.searchsorted(longer, np.append(nodes, len(words))[np.searchsorted(nodes, at) + 1])
+        many = to - from_
+        pick = np.repeat(np.arange(len(asked)), many)
+        at = longer[np.arange(len(pick)) - np.repeat(np.cumsum(many) - many, many) + from_[pick]]
+        asked, nodes = asked[pick], longer
+        letter, own = letters[start[at] + depth - 1], np.minimum(start[asked] + depth - 1, len(letters) - 2)
+        low, middle, high = low[pick], middle[pick], high[pick]
+        low = np.minimum(low + (letters[own - 1] != letter), middle + 1)
+        middle = np.minimum(np.minimum(middle + (letters[own] != letter), high + 1), low + 1)
+        high = np.minimum(high + (letters[own + 1] != letter), middle + 1)
+        ended = (size[at] == depth) & (np.where(size[asked] == depth, middle, low) == 1) & (size[asked] >= depth - 1)
+        found.append((asked[ended], at[ended]))
+        near = (np.minimum(np.minimum(low, middle), high) <= 1) & (size[asked] >= depth - 1)
+        asked, at, low, middle, high = asked[near], at[near], low[near], middle[near], high[near]
+    a, b = (np.concatenate([pair[i] for pair in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+    return a, b, _shared(letters, start, size, a, b)
 
 
 #: A list holds words that agree outside some letters: of pairs whose shorter word has ``length``
@@ -123,23 +136,20 @@ def sorted_lists(words: DataFrame, most: int = LIST_WORDS) -> DataFrame:
             "word", "n", "length", "half.low", "half.high")).checkpoint()
 
 
-def _neighbours(rows: pd.DataFrame) -> Iterator[tuple[str, int, int | None, str | None]]:
-    """For the words of a list: number of near words in it, and the count and name of the best form."""
-    words, counts = rows["word"].tolist(), rows["n"].tolist()
-    length, low, high = (int(rows[name].iloc[0]) for name in ("length", "low", "high"))
-    behind = max(length - high, 0)
-    core = [word[low : len(word) - behind] for word in words]
-    order = sorted(range(len(words)), key=core.__getitem__)
-    near: dict[int, list[int]] = {}
-    for a, b in one_edit_pairs([core[i] for i in order], length - low - behind):
-        a, b = order[a], order[b]
-        if low <= common_prefix(words[a], words[b]) < high:
-            near.setdefault(a, []).append(b)
-            if len(words[b]) > length:
-                near.setdefault(b, []).append(a)
-    for i, others in near.items():
-        best = min(others, key=lambda j: (-counts[j], words[j]))
-        yield words[i], len(others), counts[best], words[best]
+def _neighbours(rows: pd.DataFrame) -> pd.DataFrame:
+    """For the words of whole lists: number of near words in the list, and the count and name of the best form."""
+    groups = (rows[LIST] != rows[LIST].shift()).any(axis=1).cumsum().to_numpy()
+    words, counts = rows["word"].to_numpy(), rows["n"].to_numpy()
+    low, high, length = (rows[name].to_numpy() for name in ("low", "high", "length"))
+    a, b, shared = one_edit_pairs(rows["core"].tolist(), groups, length - low - np.maximum(length - high, 0))
+    own = low[a] + shared < high[a]
+    a, b = a[own], b[own]
+    back = rows["core"].str.len().to_numpy()[b] > rows["core"].str.len().to_numpy()[a]
+    a, b = np.concatenate((a, b[back])), np.concatenate((b, a[back]))
+    order = np.lexsort((np.argsort(np.argsort(words))[b], -counts[b], a))
+    a, b = a[order], b[order]
+    first = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1]))) if len(a) else a
+    return pd.DataFrame({"word": words[a[first]], "near": np.diff(np.append(first, len(a))), "form_n": counts[b[first]], "form": words[b[first]]})
 
 
 def spelling_variants(words: DataFrame, factor: int = FORM_FACTOR, most: int = LIST_WORDS, task_words: int = TASK_WORDS) -> DataFrame:
@@ -157,25 +167,20 @@ def spelling_variants(words: DataFrame, factor: int = FORM_FACTOR, most: int = L
     tasks = lists.count() // task_words + 1
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
+        held = None
         for batch in batches:
+            batch = batch if held is None else pd.concat((held, batch), ignore_index=True)
             # The last list of a batch may go on in the next one.
-            ends = np.flatnonzero((batch[LIST].to_numpy()[1:] != batch[LIST].to_numpy()[:-1]).any(axis=1)) + 1
-            edges = [0, *ends.tolist(), len(batch)]
-            for start, end in zip(edges, edges[1:]):
-                part = batch.iloc[start:end]
-                if held and tuple(held[0][LIST].iloc[0]) != tuple(part[LIST].iloc[0]):
-                    yield found(held)
-                    held = []
-                held.append(part)
-        if held:
-            yield found(held)
-
-    def found(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(parts) if len(parts) > 1 else parts[0]
-        return pd.DataFrame(_neighbours(rows), columns=["word", "near", "form_n", "form"], dtype=object)
-
-    met = lists.repartition(tasks, *LIST).sortWithinPartitions(*LIST).mapInPandas(
+            last = int(np.flatnonzero((batch[LIST] != batch[LIST].shift()).any(axis=1))[-1]) if len(batch) else 0
+            held = batch.iloc[last:]
+            if last:
+                yield _neighbours(batch.iloc[:last])
+        if held is not None and len(held):
+            yield _neighbours(held)
+
+    behind = F.greatest(F.col("length") - F.col("high"), F.lit(0))
+    core = F.substring("word", F.col("low") + 1, F.length("word") - F.col("low") - behind)
+    met = lists.withColumn("core", core).repartition(tasks, *LIST).sortWithinPartitions(*LIST, "core").mapInPandas(
         compared, "word string, near long, form_n long, form string")
     near = met.groupBy("word").agg(F.sum("near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best"))
     has_form = -F.col("best.less") >= factor * F.col("n")
