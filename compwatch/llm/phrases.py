@@ -8,6 +8,7 @@ different lengths are counted in the same scan, and most phrases are never count
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -15,7 +16,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from compwatch.llm.text import CHUNK_BYTES, mixed
@@ -23,7 +24,7 @@ from compwatch.session import new_work_dir
 
 LEAST_COUNT = 10
 LONGEST_PHRASE = 3
-SHARDS = 4
+SHARDS = 2
 #: Places of the table that says from which scan on a phrase allows longer ones.
 STARTS = 1 << 24
 _NEVER = 255
@@ -68,16 +69,16 @@ def phrase_place(lang: str, phrase: bytes, places: int) -> int:
     return int(value[0] % np.uint64(places))
 
 
-def count_phrases(words: list[bytes], lang: str, starts: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[tuple]:
-    """Count what ``scan`` has to count: (words in the phrase, first scan, phrase, count)."""
+def count_phrases(words: list[bytes], lang: str, starts: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[dict]:
+    """Count what ``scan`` has to count: columns ``size``, ``start`` (first scan), ``phrase`` and ``n``."""
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
     numbers[b"."]
     ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     names = list(numbers)
     if scan < shards:
-        counts = np.bincount(ids, minlength=len(names)).tolist()
-        yield 0, 0, b"", len(words) - counts[0]
-        yield from ((1, 0, name, n) for name, n in zip(names[1:], counts[1:]))
+        counts = np.bincount(ids, minlength=len(names))
+        yield {"size": [0], "start": 0, "phrase": [b""], "n": len(words) - counts[0]}
+        yield {"size": 1, "start": 0, "phrase": names[1:], "n": counts[1:]}
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))[ids]
     # at: where the phrases of the present length begin; same: equal numbers for equal phrases.
     at = np.flatnonzero(ids)
@@ -90,8 +91,14 @@ def count_phrases(words: list[bytes], lang: str, starts: np.ndarray, scan: int,
         at, value = at[pairs], _extended(value[pairs], hashes[at[pairs] + size - 1])
         _, place, same, counts = np.unique(same[pairs] * len(names) + ids[at + size - 1], return_index=True, return_inverse=True, return_counts=True)
         wanted = first[place] + shards > scan
-        yield from ((size, start, b" ".join(words[i : i + size]), n) for i, start, n in zip(
-            at[place[wanted]].tolist(), first[place[wanted]].tolist(), counts[wanted].tolist()))
+        yield {"size": size, "start": first[place[wanted]], "n": counts[wanted],
+               "phrase": [b" ".join(words[i : i + size]) for i in at[place[wanted]].tolist()]}
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written and doesn't need any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def frequent_phrases(
@@ -115,42 +122,48 @@ def frequent_phrases(
     documents.select(
         F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"),
         (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
-    ).where("text is not null").write.partitionBy("shard").parquet(path)
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(path)
-    starts, scan, last = np.full(places, _NEVER, np.uint8), 0, 0
-    state, finished = None, None
+    ).where("text is not null").write.partitionBy("shard").parquet(f"{path}/texts", compression="zstd")
+    texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{path}/texts")
+    counts = lambda folder: spark.read.schema(
+        "lang string, size int, start int, phrase binary, n long, before long, open boolean").parquet(folder)
+    starts, scan, last, state = np.full(places, _NEVER, np.uint8), 0, 0, None
     while scan < last + shards:
-        known = spark.sparkContext.broadcast(starts)
+        known = spark.sparkContext.broadcast(zlib.compress(starts, 1))
 
         def scanned(batches: Iterator[pd.DataFrame], known=known, scan=scan) -> Iterator[pd.DataFrame]:
+            starts = np.frombuffer(zlib.decompress(known.value), np.uint8)
             for batch in batches:
                 for lang, rows in batch.groupby("lang"):
                     for words in blocks(rows["text"].tolist()):
-                        found = count_phrases(words, lang, known.value, scan, shards, longest)
-                        yield pd.DataFrame(found, columns=["size", "start", "phrase", "n"]).assign(lang=lang)
+                        for found in count_phrases(words, lang, starts, scan, shards, longest):
+                            yield pd.DataFrame({**found, "lang": lang})
 
         counted = texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInPandas(
             scanned, "size int, start int, phrase binary, n long, lang string").withColumn("before", F.lit(0).cast("long"))
         if state is not None:
-            counted = counted.unionByName(state.withColumn("before", F.col("n")))
-        totals = counted.groupBy("lang", "size", "start", "phrase").agg(F.sum("n").alias("n"), F.sum("before").alias("before")).checkpoint()
+            counted = counted.unionByName(counts(state).where("open").drop("open").withColumn("before", F.col("n")))
+        totals = counted.groupBy("lang", "size", "start", "phrase").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
         scan += 1
+        still = F.col("start") + shards > scan
+        written = f"{path}/counts/scan={scan}"
+        totals.where(still | (F.col("n") >= least)).withColumn("open", still).write.partitionBy("open").parquet(written, compression="zstd")
+        known.destroy()
+        if state is not None:
+            _delete(spark, f"{state}/open=true")
+        state = written
 
         def reached(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield pd.DataFrame({"place": [phrase_place(*row, places) for row in zip(batch["lang"], batch["phrase"])]}, dtype="int32")
 
-        new = totals.where((F.col("n") >= least) & (F.col("before") < least) & F.col("size").between(1, longest - 1))
+        new = counts(state).where((F.col("n") >= least) & (F.col("before") < least) & F.col("size").between(1, longest - 1))
         # At most one row for each place of the table.
         found = new.select("lang", "phrase").mapInPandas(reached, "place int").distinct().toPandas()["place"].to_numpy()
         found = found[starts[found] == _NEVER]
         if len(found):
             starts = starts.copy()
             starts[found] = last = scan
-        complete = totals.where((F.col("start") + shards <= scan) & (F.col("n") >= least)).drop("before", "start")
-        finished = complete if finished is None else finished.unionByName(complete)
-        state = totals.where(F.col("start") + shards > scan).drop("before")
-    return finished.select("lang", "size", F.col("phrase").cast("string").alias("phrase"), "n")
+    return counts(f"{path}/counts").where("not open").select("lang", "size", F.col("phrase").cast("string").alias("phrase"), "n")
 
 
 def collocations(phrases: DataFrame, top: int = 2000, swallowed_percent: int = 50) -> DataFrame:
