@@ -165,20 +165,15 @@ def compile_model(model: TreeModel, feature_names: tuple[str, ...]) -> CompiledM
 
 
 def _depth(model: TreeModel) -> int:
+    """Levels of the deepest tree. A path that is longer than its tree has nodes comes back to one: a cycle."""
     deepest = 0
-    for tree in model.trees.values():
-        frontier, level = [0], 0
-        while frontier:
-            if level > 64:
-                raise ValueError("tree deeper than 64 levels or cyclic")
-            nxt = []
-            for node_id in frontier:
-                n = tree.get(node_id)
-                if n is not None and n.feature is not None:
-                    nxt += [n.left_id, n.right_id]
-            if nxt:
-                level += 1
-            frontier = nxt
+    for tree_id, tree in model.trees.items():
+        frontier, level = {0}, 0
+        while frontier := {child for node_id in frontier if (n := tree.get(node_id)) is not None and n.feature is not None
+                           for child in (n.left_id, n.right_id)}:
+            level += 1
+            if level > len(tree):
+                raise ValueError(f"tree {tree_id} of model {model.model_id} is cyclic")
         deepest = max(deepest, level)
     return deepest
 
