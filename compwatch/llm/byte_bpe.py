@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, count, islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 PRE_TOKENS = regex.compile(SPLIT_PATTERN)
 
 #: Ids of parts up to this length are remembered, up to this many.
-REMEMBERED_BYTES, REMEMBERED = 64, 1 << 17
+REMEMBERED_BYTES, REMEMBERED = 64, 400_000
 
 
 class PerfectHash:
@@ -73,15 +73,14 @@ class ByteVocabulary:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.longest = max(map(len, self.ranks))
         entries = list(self.ranks)
         keys = self._keys(entries)
         self.number = PerfectHash(keys)
         self.entries: list[bytes] = [b""] * len(entries)
         for place, token in zip(self.number(keys).tolist(), entries):
             self.entries[place] = token
-        self.entry_ranks = [self.ranks[token] for token in self.entries]
-        self.known: dict[str, list[int]] = {}
+        self.packed = [self.ranks[token].to_bytes(4, "little") for token in self.entries]
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _keys(tokens: list[bytes]) -> np.ndarray:
@@ -94,42 +93,40 @@ class ByteVocabulary:
         at some time; those whose parts have changed since are passed over.
         """
         n, ranks = len(piece), self.ranks
-        after, before = list(range(1, n + 2)), list(range(-1, n + 1))
-        gone = bytearray(n + 1)
+        after, before = list(range(1, n + 2)), list(range(-1, n + 1))  # of a part that was merged away: 0
         heap = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := piece[i : i + 2]) in ranks]
         heapify(heap)
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < n:
-                end = after[after[i]]
-                if end - i <= self.longest and (rank := ranks.get(piece[i:end])) is not None:
-                    heappush(heap, (rank, i, end))
-
         while heap:
             _, i, end = heappop(heap)
             middle = after[i]
-            if gone[i] or middle >= n or after[middle] != end:
+            if not middle or middle >= n or after[middle] != end:
                 continue
-            gone[middle] = 1
+            after[middle] = 0
             after[i], before[end] = end, i
-            offer(i)
-            offer(before[i])
+            if end < n and (pair := piece[i : after[end]]) in ranks:
+                heappush(heap, (ranks[pair], i, after[end]))
+            first = before[i]
+            if first >= 0 and (pair := piece[first:end]) in ranks:
+                heappush(heap, (ranks[pair], first, end))
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i : after[i]]])
             i = after[i]
         return ids
 
-    def encode(self, parts: list[str]) -> list[list[int]]:
-        """Ids of each part of a text."""
+    def encode(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of each part of a text, packed."""
         cut = [[piece.encode("utf-8", "surrogateescape") for piece in PRE_TOKENS.findall(part)] for part in parts]
         flat = [piece for pieces in cut for piece in pieces]
-        places = iter(zip(self.number(self._keys(flat)).tolist(), flat))
-        return [
-            [one for place, piece in islice(places, len(pieces))
-             for one in ((self.entry_ranks[place],) if place >= 0 and self.entries[place] == piece else self.merge(piece))]
-            for pieces in cut
+        places = self.number(self._keys(flat)).tolist()
+        ids = [
+            self.packed[place] if place >= 0 and self.entries[place] == piece else np.array(self.merge(piece), "<u4").tobytes()
+            for place, piece in zip(places, flat)
         ]
+        start = 0
+        for pieces in cut:
+            yield ids[start] if len(pieces) == 1 else b"".join(ids[start : start + len(pieces)])
+            start += len(pieces)
 
 
 @lru_cache(2)
@@ -153,9 +150,9 @@ def encode_all(texts: list[bytes], vocabulary: ByteVocabulary) -> list[bytes]:
     if len(known) > REMEMBERED:
         known.clear()
     known.update((part, some) for part, some in zip(numbers, ids) if len(part) <= REMEMBERED_BYTES)
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     starts = np.cumsum(lengths) - lengths
-    flat = np.fromiter(chain.from_iterable(ids), "<u4", int(lengths.sum()))
+    flat = np.frombuffer(b"".join(ids), "<u4")
     out = []
     for parts in found:
         many = lengths[parts]

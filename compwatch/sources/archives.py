@@ -48,7 +48,7 @@ def file_kind(path: str) -> str:
     return "other"
 
 
-def _lines(stream) -> Iterator[tuple[int, int | None, str]]:
+def numbered_lines(stream) -> Iterator[tuple[int, int | None, str]]:
     """(line_no, data_no, text) for each newline-terminated line of a binary stream."""
     data = 0
     for i, raw in enumerate(stream):
@@ -63,7 +63,7 @@ def _lines(stream) -> Iterator[tuple[int, int | None, str]]:
         yield i, number, raw.decode("utf-8", errors="replace")
 
 
-def _check(archive: zipfile.ZipFile, name: str) -> None:
+def check_member(archive: zipfile.ZipFile, name: str) -> None:
     """Read a member to its end, a piece at a time, so that damage shows before any line is given."""
     with archive.open(name) as member:
         while member.read(CHECK_BYTES):
@@ -82,7 +82,7 @@ def decode_file(path: str, content: bytes, wanted_member: str | None = None) ->
     kind = file_kind(path)
     if kind == "csv":
         yield (path, kind, None, None, None, None, None, None)
-        for i, n, text in _lines(io.BytesIO(content)):
+        for i, n, text in numbered_lines(io.BytesIO(content)):
             yield (path, kind, None, i, n, text, None, None)
         return
     if kind != "zip":
@@ -100,12 +100,12 @@ def decode_file(path: str, content: bytes, wanted_member: str | None = None) ->
             continue
         yield (path, kind, name, None, None, None, None, None)
         try:
-            _check(archive, name)
+            check_member(archive, name)
         except DAMAGE:
             yield (path, kind, name, None, None, None, None, "unreadable")
             continue
         with archive.open(name) as member:
-            for i, n, text in _lines(member):
+            for i, n, text in numbered_lines(member):
                 yield (path, kind, name, i, n, text, None, None)
 
 
