@@ -8,6 +8,10 @@ Spark; nothing is computed on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +49,39 @@ def accuracy(scored: DataFrame) -> DataFrame:
     return agg.select("rows", "correct", safe_ratio(F.col("correct"), F.col("rows")).alias("accuracy"))
 
 
+#: Random draws behind an interval; its ends then lie within about one percent of the right quantiles.
+DRAWS = 50_000
+
+
+def bootstrap_intervals(counts: DataFrame, key: str, level: float = 0.95, draws: int = DRAWS, seed: int = 42) -> DataFrame:
+    """Bootstrap intervals of accuracy and class-1 F1, two rows for each row of ``counts``.
+
+    ``counts`` has ``key``, ``rows``, ``tp``, ``fp``, ``tn`` and ``fn``. Drawing n scored rows with replacement and
+    counting their outcomes is the same as one multinomial draw from these counts, so the rows themselves
+    are never drawn, and neither their order nor their partitioning matters. Without rows all values are null.
+    """
+
+    def intervals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tail = (1 - level) / 2
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                cells = np.array([[row.tp, row.fp, row.tn, row.fn]])
+                drawn = np.random.default_rng(seed).multinomial(row.rows, cells[0] / row.rows, draws) if row.rows else cells
+                for metric, values in (
+                    ("accuracy", lambda tp, fp, tn, fn: ((tp + tn), (tp + fp + tn + fn))),
+                    ("f1_1", lambda tp, fp, tn, fn: (2 * tp, 2 * tp + fp + fn)),
+                ):
+                    part, whole = values(*np.concatenate((cells, drawn)).T)
+                    share = part / np.maximum(whole, 1)
+                    ends = np.quantile(share[1:], [tail, 1 - tail], method="inverted_cdf") if row.rows else [None, None]
+                    found.append((getattr(row, key), metric, share[0] if row.rows else None, *ends))
+            yield pd.DataFrame(found, columns=[key, "metric", "value", "lower", "upper"])
+
+    return counts.select(key, "rows", "tp", "fp", "tn", "fn").mapInPandas(
+        intervals, f"{key} long, metric string, value double, lower double, upper double")
+
+
 def log_loss(scored: DataFrame) -> DataFrame:
     agg = scored.agg(F.count(F.lit(1)).alias("rows"),
                      F.sum(clipped_log_loss_term(F.col("label"), F.col("probability"))).alias("s"))
@@ -200,3 +237,16 @@ def roc_auc(scored: DataFrame, values_per_bucket: int = 1_000_000) -> DataFrame:
                                                * F.col("negatives").cast("double"))).alias("auc"),
     )
     return out
+
+
+def staged_quality(staged: DataFrame) -> DataFrame:
+    """Log loss and accuracy after each boosting round, from rows with ``label`` and the ``margins`` after each round."""
+    pairs = staged.select("label", F.posexplode("margins").alias("k", "margin"))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+    agg = pairs.groupBy((F.col("k") + 1).cast("int").alias("rounds")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(clipped_log_loss_term(F.col("label"), p)).alias("ll"),
+        F.count(F.when((p > 0.5).cast("int") == F.col("label"), 1)).alias("correct"),
+    )
+    return agg.select("rounds", (-F.col("ll") / F.col("rows")).alias("log_loss"),
+                      (F.col("correct") / F.col("rows")).alias("accuracy"))

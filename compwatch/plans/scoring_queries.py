@@ -14,6 +14,7 @@ from compwatch.config import FEATURES
 from compwatch.functions import text as T
 from compwatch.functions.parsing import utc_date
 from compwatch.operators import tree_scoring as S
+from compwatch.operators.asof import as_of_join
 from compwatch.session import ensure_utc, new_work_dir
 from compwatch.sources import files
 from compwatch.sources.tables import read_table, require_columns
@@ -47,6 +48,21 @@ def scored_requests(spark: SparkSession, tables: str) -> DataFrame:
                          "probability", "prediction")
 
 
+def score_with_live_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Every scoring request replayed with the newest model that existed when it was made.
+
+    The model that a request names plays no part. Requests from before the first model get null scores.
+    """
+    ensure_utc(spark)
+    models = read_table(spark, tables, "models")
+    requests = read_table(spark, tables, "score_requests").withColumnRenamed("model_id", "requested_model_id")
+    require_columns(requests, FEATURES, "score_requests")
+    live = as_of_join(requests, "requested_at", models, "created_at", "model_id", "live_model_id").checkpoint()
+    used = models.join(live.select(F.col("live_model_id").alias("model_id")).distinct(), "model_id", "left_semi")
+    scored = S.score_by_model_column(live, S.load_models(used, read_table(spark, tables, "model_nodes")), "live_model_id")
+    return scored.select("request_id", "requested_at", "requested_model_id", "live_model_id", "probability", "prediction")
+
+
 def score_from_node_table(spark: SparkSession, tables: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Margin, probability of air_intake 1 and class of every reading."""
     return scored_readings(spark, tables, model_id, keep=["reading_id"]) \
