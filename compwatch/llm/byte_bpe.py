@@ -21,8 +21,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from compwatch.llm.packing import SPLIT_PATTERN
-from compwatch.llm.text import CHUNK_BYTES, chunks, mixed
+from compwatch.llm.text import CHUNK_BYTES, SPLIT_PATTERN, chunks, mixed
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -106,9 +106,9 @@ def with_follower(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     cuts = sorted(set(cuts))
     number = F.size(F.filter(F.array(*[F.lit(cut).cast("long") for cut in cuts]), lambda cut: cut < order)) if cuts else F.lit(0)
     firsts = sorted(rows.groupBy(number.alias("range")).agg(F.min(order)).collect())
-    hosts = F.lit(None).cast("int")
-    for i, (_, first) in enumerate(firsts):
-        hosts = F.when(order == F.lit(first).cast("long"), F.lit(firsts[i - 1][0])).otherwise(hosts)
+    hosts = F.try_element_at(F.map_from_arrays(
+        F.array(*[F.lit(first).cast("long") for _, first in firsts]), F.array(*[F.lit(firsts[i - 1][0]) for i in range(len(firsts))]),
+    ), order) if firsts else F.lit(None).cast("int")
     places = F.array_compact(F.array(F.struct(number.alias("range"), F.lit(False).alias("guest")), F.when(
         hosts.isNotNull(), F.struct(hosts.alias("range"), F.lit(True).alias("guest")))))
     dealt = rows.select(F.explode(places).alias("place"), "doc_id", "text").select("place.*", "doc_id", "text")

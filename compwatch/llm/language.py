@@ -133,9 +133,9 @@ def best_languages(scores: np.ndarray, lengths: np.ndarray, price: float = SWITC
     starts = (np.cumsum(lengths) - lengths)[by_length]
     steps = int(lengths.max(initial=0))
     live = np.searchsorted(-lengths[by_length], -np.arange(steps), side="left")
-    came = np.empty(scores.shape, np.uint8)
-    best = np.empty(len(scores), np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    came = np.empty(scores.shape, np.uint16)
+    best = np.empty(len(scores), np.uint16)
+    own = np.arange(scores.shape[1], dtype=np.uint16)
     value = scores[starts[: live[0]]] if steps else None
     last = np.empty((len(lengths), scores.shape[1]), np.float32)
     for t in range(1, steps):
@@ -164,14 +164,16 @@ class Labeller:
         self.model, self.price = model, price
         self.rows: dict[bytes, int] = {}
         self.scores = np.zeros((0, len(model.languages)), np.float32)
+        self.letters = np.zeros(0, np.int64)
 
     def _rows(self, words: list[bytes]) -> np.ndarray:
         if len(self.rows) > CACHE_WORDS:
-            self.rows, self.scores = {}, self.scores[:0]
+            self.rows, self.scores, self.letters = {}, self.scores[:0], self.letters[:0]
         new = list(set(words).difference(self.rows))
         if new:
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
+            self.letters = np.append(self.letters, [len(word.decode("utf-8", "replace")) for word in new])
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
     def label(self, texts: list[bytes]) -> list[tuple[str, float, list[dict]]]:
@@ -179,8 +181,9 @@ class Labeller:
         split = [letter_words(text) for text in texts]
         words = [word for one in split for word in one]
         lengths = np.fromiter(map(len, split), np.int64, len(split))
-        best = best_languages(self.scores[rows], lengths, self.price) if len(rows := self._rows(words)) else np.zeros(0, np.uint8)
-        letters = np.fromiter(map(len, words), np.int64, len(words))
+        rows = self._rows(words)
+        best = best_languages(self.scores[rows], lengths, self.price) if len(rows) else np.zeros(0, np.uint16)
+        letters = self.letters[rows]
         found, at = [], 0
         for text, one in zip(texts, split):
             if not one or not has_letter(text, one):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -13,6 +14,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from compwatch.llm.byte_bpe import encode_all, load_byte_vocabulary
+from compwatch.llm.text import SPLIT_PATTERN
+
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 OPEN_BINS = 2048
@@ -21,8 +25,8 @@ TASK_DOCUMENTS = 200_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Marks that are one token wherever they stand in a text; the file of ranks leaves them out.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-#: How the vocabulary cuts a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast library gives up on longer runs of white space.
+LONG_SPACE = re.compile(r"\s{50000}")
 
 
 def load_vocabulary(folder: str) -> tiktoken.Encoding:
@@ -71,6 +75,15 @@ class OpenBins:
         return number, self.capacity - free
 
 
+def token_ids(text: str, tokens: tiktoken.Encoding, ranks_file: str) -> np.ndarray:
+    """Ids of a text, whatever its white space."""
+    if len(text) < 50_000 or not LONG_SPACE.search(text):
+        return tokens.encode_to_numpy(text, allowed_special="all")
+    mark, number = next(iter(SPECIAL_TOKENS.items()))
+    parts = encode_all([part.encode() for part in text.split(mark)], load_byte_vocabulary(ranks_file))
+    return np.frombuffer(np.uint32(number).astype("<u4").tobytes().join(parts), "<u4")
+
+
 def document_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_token: int) -> DataFrame:
     """Token counts and checksums of the pieces of every document."""
 
@@ -79,7 +92,7 @@ def document_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_to
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                ids = np.append(tokens.encode_to_numpy(text or "", allowed_special="all"), end_token).astype("<u4")
+                ids = np.append(token_ids(text or "", tokens, os.path.join(vocabulary, RANKS_FILE)), end_token).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,11 +54,18 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 
 def candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Runs of key characters that hold a letter and a digit or mixed case, and meet no span found before."""
-    found = []
+    found, starts, ends = [], [], []
+    for start, end, _ in sorted(taken):
+        if not ends or start > ends[-1]:
+            starts.append(start)
+            ends.append(end)
+        else:
+            ends[-1] = max(ends[-1], end)
+    free = lambda start, end: (i := bisect_right(ends, start)) == len(ends) or starts[i] >= end
     for match in CANDIDATE.finditer(text):
         run = match[0]
         if not run.isalpha() or not (run.islower() or run.isupper() or run.istitle()):
-            if not run.isdigit() and all(match.end() <= start or match.start() >= end for start, end, _ in taken):
+            if not run.isdigit() and free(*match.span()):
                 found.append(match.span())
     return found
 
