@@ -30,7 +30,9 @@ PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 PRE_TOKENS = regex.compile(SPLIT_PATTERN)
 
 #: Ids of parts up to this length are remembered, up to this many.
-REMEMBERED_BYTES, REMEMBERED = 64, 400_000
+REMEMBERED_BYTES, REMEMBERED = 64, 200_000
+#: Bytes of text that are encoded together.
+ENCODED_BYTES = 1 << 20
 
 
 class PerfectHash:
@@ -161,20 +163,27 @@ def encode_all(texts: list[bytes], vocabulary: ByteVocabulary) -> list[bytes]:
     return out
 
 
+def _decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def token_encoder(path: str) -> Callable[[Column], Column]:
-    """A function of a text column that gives its token ids, packed as little-endian unsigned 32-bit integers.
+    """A function of a text column that gives ``ids`` and the text ``decoded`` from them again, for checking.
 
-    ``path`` is the vocabulary's file of ranks, which every executor can read. Marks of special
-    tokens are ordinary text. A null or empty text has no ids. Texts are encoded whole, however
-    long, and bytes that aren't UTF-8 keep their values, so decoding gives back every text exactly.
+    Ids are packed as little-endian unsigned 32-bit integers. ``path`` is the vocabulary's file of ranks,
+    which every executor can read. Marks of special tokens are ordinary text. A null or empty text
+    has no ids. Texts are encoded whole, however long, and bytes that aren't UTF-8 keep their
+    values, so decoding gives back every text exactly.
     """
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = load_byte_vocabulary(path)
         for batch in batches:
             texts = [text or b"" for text in batch]
-            yield pd.Series([ids for a, b in chunks(texts) for ids in encode_all(texts[a:b], vocabulary)], dtype=object)
+            for start, end in chunks(texts, ENCODED_BYTES):
+                ids = encode_all(texts[start:end], vocabulary)
+                yield pd.DataFrame({"ids": ids, "decoded": [_decoded(some, vocabulary.tokens) for some in ids]})
 
     return lambda text: encode(text.cast("binary"))
 
@@ -189,6 +198,6 @@ def token_decoder(path: str) -> Callable[[Column], Column]:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = load_byte_vocabulary(path).tokens
         for batch in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch], dtype=object)
+            yield pd.Series([_decoded(ids or b"", tokens) for ids in batch], dtype=object)
 
     return decode

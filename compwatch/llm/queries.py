@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compwatch.llm.byte_bpe import token_decoder, token_encoder
+from compwatch.llm.byte_bpe import token_encoder
 from compwatch.llm.fingerprints import edit_comparison
 from compwatch.llm.language import identify_languages, train_languages
 from compwatch.llm.mixing import mix_sources
@@ -109,6 +109,6 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     The vocabulary is that for many languages in the folder that ``TOKENIZER_DIR`` names.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = _documents(spark, tables).select("doc_id", token_encoder(path)(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(token_decoder(path)(F.col("ids")), 256).alias("decoded_sha256"))
+    encoded = _documents(spark, tables).select("doc_id", token_encoder(path)(F.col("text")).alias("found"))
+    return encoded.select("doc_id", (F.length("found.ids") / 4).cast("long").alias("n_tokens"), F.sha2("found.ids", 256).alias("ids_sha256"),
+                          F.sha2("found.decoded", 256).alias("decoded_sha256"))

@@ -36,13 +36,13 @@ def test_tokens_equal_the_library_and_decode_exactly(spark, make_docs, odd_docs,
     texts = ["".join(chr(pick()) for _ in range(chance.randrange(150))) for _ in range(400)]
     texts += ["<|endoftext|>", "it's they'LL  \n\n x", "ab" * 4000, " " * 300_000 + "end", "   x\x85y\x1cz"]
     docs = make_docs(list(enumerate(texts))).unionByName(odd_docs.where("doc_id is null"))
-    encoded = docs.select("doc_id", "text", token_encoder(rank_file)(F.col("text")).alias("ids"))
+    encoded = docs.select("text", token_encoder(rank_file)(F.col("text")).alias("found")).select("text", "found.*")
     rows = encoded.select("*", token_decoder(rank_file)(F.col("ids")).alias("back")).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(row.text)
-        assert row.back.decode() == row.text
-    odd = odd_docs.select("text", token_encoder(rank_file)(F.col("text")).alias("ids")).collect()
+        assert row.back == row.decoded and row.back.decode() == row.text
+    odd = odd_docs.select("text", token_encoder(rank_file)(F.col("text")).ids.alias("ids")).collect()
     assert all((len(row.ids) == 0) == (not row.text) for row in odd)
     assert make_docs([]).select(token_encoder(rank_file)(F.col("text"))).count() == 0
 
