@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from compwatch.functions.parsing import clean_double, utc_date
 from compwatch.operators import alert_log as L
 from compwatch.operators import timeseries as TS
+from compwatch.operators.log_index import search, write_indexed
 from compwatch.plans.scoring_queries import DEFAULT_MODEL, SCORE_FROM_NODE_TABLE_SQL, scored_readings
-from compwatch.session import ensure_utc
+from compwatch.session import ensure_utc, new_work_dir
 from compwatch.sources.tables import read_table
 
 
@@ -57,6 +58,18 @@ ALERT_MESSAGE_SEARCH_SQL = _PARSED_LOG + \
     "SELECT log_file, line_no, message FROM t WHERE contains(message, 'Test alert message')"
 
 
+def indexed_message_search(spark: SparkSession, tables: str, text: str = "Test alert message",
+                           folder: str | None = None) -> DataFrame:
+    """The entries of ``alert_message_search``, found through an index that is written first.
+
+    Entries are stored by log file, so texts that only some logs hold are found without reading the others.
+    """
+    folder = folder or new_work_dir(spark, "alert-index")
+    entries = alert_log_table(spark, tables).select("log_file", "line_no", "message")
+    write_indexed(entries.repartitionByRange("log_file", "line_no"), folder)
+    return search(spark, folder, text)
+
+
 def alert_log_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Daily alert counts and probability statistics from the parsed logs."""
     parsed = alert_log_table(spark, tables).filter(F.col("alert_ts").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compwatch.config import FEATURES, LABEL, RAW_REQUIRED
 from compwatch.functions.parsing import utc_date
+from compwatch.operators.clustering import cluster_by
 from compwatch.session import ensure_utc, new_work_dir
 from compwatch.sources import files
 from compwatch.sources.tables import DOMAIN_TABLES, read_table, require_columns, table_path
@@ -63,6 +64,23 @@ def readings_by_day_write(spark: SparkSession, tables: str, output: str | None =
 READINGS_BY_DAY_WRITE_SQL = "SELECT *, CAST(timezone('UTC', timestamp) AS DATE) AS day FROM readings"
 
 
+def readings_clustered_write(spark: SparkSession, tables: str, output: str | None = None,
+                             rows_per_file: int = 4_000_000, least_files: int = 32) -> DataFrame:
+    """Write readings so that a filter on one compressor and a filter on one day both skip most files.
+
+    Files follow a curve through compressor and time. One row per file: its name, readings, and the
+    smallest and largest compressor and time in it, which is what a reader prunes by.
+    """
+    ensure_utc(spark)
+    path = output or new_work_dir(spark, "readings-clustered")
+    readings = read_table(spark, tables, "readings")
+    count = max(least_files, -(-readings.count() // rows_per_file))
+    files.write_parquet(cluster_by(readings, "unit_id", "timestamp", count), path)
+    return spark.read.schema(readings.schema).parquet(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("unit_id").alias("min_unit_id"), F.max("unit_id").alias("max_unit_id"),
+        F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp"))
+
+
 def publish_readings(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Publish raw readings as CSV and typed readings as Parquet under ``target``.
 
