@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most rows of a table that is sent to every executor; larger ones are shuffled.
-SMALL_ROWS = 50_000
+#: Most bytes, as JSON, of a table that is sent to every executor; larger ones are shuffled.
+SMALL_BYTES = 16 << 20
 
 
-def small(table: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
-    """Mark a table for broadcasting if it has at most ``rows`` rows."""
-    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+def small(table: DataFrame, most: int = SMALL_BYTES) -> DataFrame:
+    """Mark a table for broadcasting if its rows take at most ``most`` bytes."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= most else table
 
 
 def running_totals(rows: DataFrame, order: list[str], group: str, totals: dict[str, str]) -> DataFrame:

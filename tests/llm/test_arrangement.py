@@ -40,6 +40,14 @@ def test_mix_meets_targets(corpus):
     assert mixed_documents(corpus).count() == sum(row.copies for row in rows)
 
 
+@pytest.mark.parametrize("ids", [[7] * 1000, [None] * 1000, range(1000)])
+def test_the_budget_may_end_between_repeated_rows(make_docs, ids):
+    docs = make_docs([(i, "four words of text", "en", "a") for i in ids])
+    rows = mix_sources(docs, total_share=0.55).collect()
+    assert abs(sum(row.taken for row in rows) - 2200) <= 4
+    assert abs(mixed_documents(docs, total_share=1.55).count() - 1550) <= 1
+
+
 def test_better_documents_are_taken_more_often(make_docs):
     docs = make_docs([(i, "plain words only here" if i % 2 else "#### **** $$$$ %%%%", "en", "b") for i in range(2000)])
     rows = mix_sources(docs, weights=(1.0,), total_share=0.3).collect()
