@@ -23,14 +23,18 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop documents without a letter, and give the others their language where it is missing.
 
     Without a single labelled document there is nothing to learn from, and the language stays null.
+    Null texts have no letter. Very long texts are read whole.
     """
     labelled = docs.where("lang is not null and text is not null").select(
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), "lang")
     model = train_languages(labelled)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # The user's columns are set aside in one, as the operator adds some of its own.
+    aside = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), "text")
+    found = identify_languages(aside, model).where(F.col("lang_pred") != UNDETERMINED)
+    changed = {"text": F.col("text"), "lang": F.coalesce("document.lang", "lang_pred").alias("lang")}
+    return found.select(*[changed.get(c, F.col(f"document.`{c}`")) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,30 +43,31 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Rows with the same id and text are one document, and so are rows without an id and with the same text.
     """
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    rows = docs.withColumn("_text", digest).withColumn("_id", F.col("doc_id"))
-    keys = rows.where("doc_id is not null").select("doc_id", "_text")
-    if not keys.groupBy("doc_id").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).where("a <> b").isEmpty():
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", digest.alias("digest"), F.col("doc_id").alias("id"))
+    keys = rows.where("doc_id is not null").select("doc_id", "digest")
+    if not keys.groupBy("doc_id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b").isEmpty():
         # Different texts share an id: number them anew, in the order of their ids.
-        numbers = keys.distinct().orderBy("doc_id", "_text").withColumn("_id", F.monotonically_increasing_id()).checkpoint()
-        rows = rows.drop("_id").join(numbers, ["doc_id", "_text"], "left").checkpoint()
-    dropped = near_duplicate_components(rows, id_col="_id").where("not kept").select(F.col("doc_id").alias("_dropped"))
-    left = rows.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
-    same = F.when(F.col("_id").isNull(), F.col("_text"))
-    return left.withColumn("_same", same).dropDuplicates(["_id", "_same"]).select(docs.columns)
+        numbers = keys.distinct().orderBy("doc_id", "digest").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+        rows = rows.drop("id").join(numbers, ["doc_id", "digest"], "left").checkpoint()
+    groups = near_duplicate_components(rows.select("id", F.col("document.text").alias("text")), id_col="id")
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("dropped"))
+    left = rows.join(dropped, F.col("id") == F.col("dropped"), "left_anti")
+    same = F.when(F.col("id").isNull(), F.col("digest"))
+    return left.withColumn("same", same).dropDuplicates(["id", "same"]).select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in every text; no document goes."""
+    """Mask the secrets in every text; no document goes, and null texts stay null."""
     return mask_secrets(docs, train_secret_model(docs)).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their target shares."""
+    """Repeat or leave out documents so that the sources have their target shares; a null source is one of them."""
     return mixed_documents(docs).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 1024."""
+    """Place all tokens in sequences of 1024; a null text is an empty one."""
     return pack_documents(docs)
 
 
