@@ -83,11 +83,13 @@ def count_phrases(words: list[bytes], lang: str, starts: np.ndarray, scan: int,
     # at: where the phrases of the present length begin; same: equal numbers for equal phrases.
     at = np.flatnonzero(ids)
     same, value = ids[at], _extended(np.full(len(at), xxhash.xxh3_64_intdigest(lang), np.uint64), hashes[at])
+    first = np.zeros(len(at), np.int64)
     for size in range(2, longest + 1):
-        begun = starts[(value % np.uint64(len(starts))).astype(np.int64)]
+        # Another phrase may share the place, but none allows longer ones before it is counted itself.
+        begun = np.maximum(starts[(value % np.uint64(len(starts))).astype(np.int64)], first)
         # A phrase of this length begins where two of the last length follow each other.
         pairs = np.flatnonzero((at[1:] == at[:-1] + 1) & (np.maximum(begun[1:], begun[:-1]) <= scan))
-        first = np.maximum(begun[pairs], begun[pairs + 1]).astype(np.int64)
+        first = np.maximum(begun[pairs], begun[pairs + 1])
         at, value = at[pairs], _extended(value[pairs], hashes[at[pairs] + size - 1])
         _, place, same, counts = np.unique(same[pairs] * len(names) + ids[at + size - 1], return_index=True, return_inverse=True, return_counts=True)
         wanted = first[place] + shards > scan

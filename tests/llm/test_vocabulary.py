@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compwatch.llm.byte_bpe import PerfectHash, load_byte_vocabulary, token_decoder, token_encoder
 from compwatch.llm.packing import SPLIT_PATTERN
-from compwatch.llm.phrases import blocks, collocations, frequent_phrases
+from compwatch.llm.phrases import blocks, collocations, frequent_phrases, phrase_place
 from compwatch.llm.spelling import count_words, sorted_lists, spelling_variants
 
 
@@ -103,6 +103,17 @@ def test_phrases_equal_counting_all(make_docs, longest, places):
     assert {tuple(row) for row in best.collect()} == plain_collocations(expected, 25)
 
 
+def test_phrases_are_counted_whole_where_others_share_their_places(make_docs):
+    # "b" is frequent only after both shards, but "a b" and "b d" share the places of words that are so after one.
+    place = lambda phrase: phrase_place("en", phrase.encode(), 64)
+    shared = [next(word for word in map("w{}".format, range(9999)) if place(word) == place(pair)) for pair in ("a b", "b d")]
+    assert place("b") not in map(place, ["a", "d", *shared])
+    texts = ["a b d. " + ". ".join(["a", "d", *shared] * 2)] * 12
+    rows = [(i, text, "en") for i, text in enumerate(texts)]
+    found = frequent_phrases(make_docs(rows).coalesce(1), places=64)
+    assert {(row.lang, row.size, row.phrase): row.n for row in found.collect()} == plain_phrases([row[1:] for row in rows], 10, 3)
+
+
 def test_phrases_of_empty_tables_and_long_texts(make_docs):
     assert frequent_phrases(make_docs([])).count() == 0 == collocations(frequent_phrases(make_docs([(1, None), (2, "")]))).count()
     text = b"one two. three four! five"
