@@ -97,6 +97,20 @@ def count_phrases(words: list[bytes], lang: str, starts: np.ndarray, scan: int,
                "phrase": [b" ".join(words[i : i + size]) for i in at[place[wanted]].tolist()]}
 
 
+def marked_places(places: DataFrame) -> DataFrame:
+    """The distinct values of ``place`` as bitmaps, so that their size depends on the table of starts only."""
+    place = F.col("place") + 1
+    return places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+
+
+def listed_places(bitmaps: DataFrame) -> np.ndarray:
+    """The places that ``marked_places`` marks."""
+    found = [np.flatnonzero(np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")) + (row.bucket - 1) * 8 * len(row.bits)
+             for row in bitmaps.collect()]
+    return np.concatenate([np.zeros(0, np.int64), *found])
+
+
 def _delete(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run has written and doesn't need any more."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -159,8 +173,7 @@ def frequent_phrases(
                 yield pd.DataFrame({"place": [phrase_place(*row, places) for row in zip(batch["lang"], batch["phrase"])]}, dtype="int32")
 
         new = counts(state).where((F.col("n") >= least) & (F.col("before") < least) & F.col("size").between(1, longest - 1))
-        # At most one row for each place of the table.
-        found = new.select("lang", "phrase").mapInPandas(reached, "place int").distinct().toPandas()["place"].to_numpy()
+        found = listed_places(marked_places(new.select("lang", "phrase").mapInPandas(reached, "place int")))
         found = found[starts[found] == _NEVER]
         if len(found):
             starts = starts.copy()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compwatch.llm.byte_bpe import PerfectHash, load_byte_vocabulary, token_decoder, token_encoder
 from compwatch.llm.packing import SPLIT_PATTERN
-from compwatch.llm.phrases import blocks, collocations, frequent_phrases, phrase_place
+from compwatch.llm.phrases import blocks, collocations, frequent_phrases, listed_places, marked_places, phrase_place
 from compwatch.llm.spelling import count_words, sorted_lists, spelling_variants
 
 
@@ -114,6 +114,12 @@ def test_phrases_are_counted_whole_where_others_share_their_places(make_docs):
     assert {(row.lang, row.size, row.phrase): row.n for row in found.collect()} == plain_phrases([row[1:] for row in rows], 10, 3)
 
 
+def test_places_reach_the_driver_as_bitmaps(spark):
+    marked = marked_places(spark.range(0, 200_000, 2).selectExpr("cast(id as int) as place")).cache()
+    assert marked.count() == 7
+    assert sorted(listed_places(marked).tolist()) == list(range(0, 200_000, 2))
+
+
 def test_phrases_of_empty_tables_and_long_texts(make_docs):
     assert frequent_phrases(make_docs([])).count() == 0 == collocations(frequent_phrases(make_docs([(1, None), (2, "")]))).count()
     text = b"one two. three four! five"
