@@ -21,6 +21,8 @@ FORM_FACTOR = 2
 #: Words compared in one sorted list; longer lists are cut.
 LIST_WORDS = 500
 TASK_WORDS = 20_000
+#: Text whose words are listed at once: a list takes many times as much memory as its text.
+LISTED_BYTES = 1 << 20
 
 
 def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT, text_col: str = "text") -> DataFrame:
@@ -35,7 +37,7 @@ def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [text or b"" for text in batch["text"]]
-            for start, end in chunks(texts):
+            for start, end in chunks(texts, LISTED_BYTES):
                 total = Counter(runs.findall(b"\n".join(texts[start:end]).lower().decode("utf-8", "replace")))
                 yield pd.DataFrame({"word": pd.Series(list(total), dtype=object), "n": list(total.values())})
 
