@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,25 +23,41 @@ LIST_WORDS = 500
 TASK_WORDS = 20_000
 #: Text whose words are listed at once: a list takes many times as much memory as its text.
 LISTED_BYTES = 1 << 20
+#: Words that a task counts before it hands them on.
+HELD_WORDS = 50_000
 
 
-def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT, text_col: str = "text") -> DataFrame:
+def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT, text_col: str = "text",
+                edit: Callable[[pd.DataFrame], Iterable[bytes]] | None = None) -> DataFrame:
     """Words of ``documents`` with their number of occurrences: columns ``word`` and ``n``.
 
     A word is a whole run of Latin letters (a to z and U+00C0 to U+00FF) after lowering A to Z.
     Shorter and rarer ones are left out. Null texts have no words, repeated rows count each, and
     only the text is read, whole.
+
+    ``edit`` changes texts just before they are counted, in the same Python process: it takes some whole rows of
+    ``documents``, their text as UTF-8 bytes or None, and returns the texts to count.
     """
     runs = re.compile(f"[{LETTERS}]{{{least_letters},}}")
 
+    def rows_of(total: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": pd.Series(list(total), dtype=object), "n": list(total.values())})
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = Counter()
         for batch in batches:
-            texts = [text or b"" for text in batch["text"]]
+            texts = [text or b"" for text in batch[text_col]]
             for start, end in chunks(texts, LISTED_BYTES):
-                total = Counter(runs.findall(b"\n".join(texts[start:end]).lower().decode("utf-8", "replace")))
-                yield pd.DataFrame({"word": pd.Series(list(total), dtype=object), "n": list(total.values())})
-
-    words = documents.select(F.col(text_col).cast("binary").alias("text")).mapInPandas(counted, "word string, n long")
+                listed = texts[start:end] if edit is None else edit(batch.iloc[start:end])
+                total.update(runs.findall(b"\n".join(listed).lower().decode("utf-8", "replace")))
+                if len(total) > HELD_WORDS:
+                    yield rows_of(total)
+                    total.clear()
+        yield rows_of(total)
+
+    text = F.col(text_col).cast("binary")
+    read = documents.select(text.alias(text_col)) if edit is None else documents.withColumn(text_col, text)
+    words = read.mapInPandas(counted, "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 

@@ -169,3 +169,10 @@ def test_words_of_odd_documents(make_docs, odd_docs):
     assert {tuple(row) for row in count_words(rows, least_count=1).collect()} == {
         ("straße", 3), ("strasse", 1), ("naïve", 3), ("Ärger", 2), ("ärger", 1)}
     assert count_words(odd_docs).count() == 0 == spelling_variants(count_words(make_docs([]))).count()
+
+
+def test_texts_are_edited_where_they_are_counted(make_docs):
+    rows = make_docs([(1, "Straße naïve"), (2, "straße"), (3, None)])
+    edit = lambda some: [(text or b"nothing").replace(b"na", b"a") + b" number" * doc_id for doc_id, text in zip(some["doc_id"], some["text"])]
+    assert {tuple(row) for row in count_words(rows, least_letters=4, least_count=1, edit=edit).collect()} == {
+        ("straße", 2), ("aïve", 1), ("number", 6), ("nothing", 1)}
