@@ -106,6 +106,13 @@ def test_early_stopping_saves_the_kept_rounds(spark, tiny, tmp_path, patience):
     assert loss == pytest.approx(best.log_loss, rel=1e-9)
 
 
+def test_a_model_that_needs_all_rounds_costs_a_quarter_more(spark, tiny, tmp_path, monkeypatch):
+    fitted, fit = [], TR.fit
+    monkeypatch.setattr(TR, "fit", lambda rows, features, settings: fitted.append(settings.rounds) or fit(rows, features, settings))
+    rounds = model_queries.train_with_early_stopping(spark, tiny, str(tmp_path / "model"), 30, BoostingSettings(rounds=12, max_depth=2))
+    assert rounds.count() == 12 and sum(fitted) <= 1.25 * 12
+
+
 def chain(levels, end):
     """A tree of ``levels`` levels, one value each; the last split goes on to node ``end``."""
     split = lambda i: S.Node("pressure", float(i), 1000 + i, i + 1 if i + 1 < levels else end, True, None)
